@@ -109,7 +109,11 @@ def _finish(typed: DataFrame, bad: Column, schema, key_cols) -> DataFrame:
     staged = typed.withColumn("_bad", bad)
     error = F.when(F.col("_bad"), F.lit("malformed")).when(null_key, F.lit("null_key"))
     cols = [F.when(~F.col("_bad"), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return staged.select("path", "line_no", *cols, error.alias("error"))
+    # The typed row leaves through a generator: later row filters (such as
+    # ``error IS NULL``) stay above it instead of being pushed down and inlining
+    # every field's parsing into one oversized predicate.
+    row = F.struct(F.col("path"), F.col("line_no"), *cols, error.alias("error"))
+    return staged.select(F.inline(F.array(row)))
 
 
 def _payment_extras(typed: DataFrame) -> tuple[DataFrame, Column]:
