@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitflow import schemas
 from remitflow.config import DEFAULT, Config
@@ -136,6 +137,15 @@ def mark_bills_paid(bills: DataFrame, web_orders: DataFrame, notices: DataFrame,
     return raised.select(*BILL_COLUMNS).unionByName(rest.select(*BILL_COLUMNS))
 
 
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("notice_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+    ]
+)
+
+
 def order_status_events(notices: DataFrame, web_orders: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """One (notice_id, order_id, status) event per notice, ambiguous orders left out."""
     amb = ambiguous_order_ids(web_orders)

@@ -19,6 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitflow import schemas
 from remitflow.config import DEFAULT, Config
@@ -32,6 +33,16 @@ from remitflow.sources.tables import conform, materialize, read_tables, work_fol
 
 RUN_TABLES = ("landing_files", "pay_ledger", "refund_ledger", "notice_ledger", "receipt_items", "shop_bills", "web_orders")
 PAYMENT_KEYS = ("txn_id", "order_id")
+# One row per scanned inbox file in a run's outcome report.
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("archive_date", T.DateType()),
+    ]
+)
 REFUND_KEYS = ("txn_id",)
 
 
@@ -249,10 +260,13 @@ def append_refunds_checked(spark: SparkSession, tables_dir: str, out_dir: str |
     return c.select("path", "line_no", "txn_id", "outcome")
 
 
-def _notice_run(spark, tables_dir, out, with_bills: bool):
-    names = ("landing_files", "notice_ledger", "receipt_items", "web_orders") + (("shop_bills",) if with_bills else ())
-    t = read_tables(spark, tables_dir, *names)
-    msgs = materialize(spark, prepare_messages(t["landing_files"]).where(F.col("kind") == "notice"), out, "messages")
+def load_notice_batch(spark: SparkSession, msgs: DataFrame, t: dict, out: str, with_bills: bool = False):
+    """Check and append the notice messages ``msgs`` against the tables ``t``; write outputs under ``out``.
+
+    Returns (checked notices, appended items, appended notices).  A notice and its
+    items are accepted or rejected together; items continue the ledger's ids.
+    """
+    msgs = materialize(spark, msgs.where(F.col("kind") == "notice"), out, "messages")
     items = materialize(spark, notice_ops.notice_item_lines(msgs), out, "notice_items")
     notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items)
     notices = materialize(spark, notices, out, "notice_checks")
@@ -263,6 +277,13 @@ def _notice_run(spark, tables_dir, out, with_bills: bool):
     if with_bills:
         bills = reconcile.mark_bills_paid(t["shop_bills"], t["web_orders"], new_notices)
         materialize(spark, bills, out, "shop_bills")
+    return notices, new_items, new_notices
+
+
+def _notice_run(spark, tables_dir, out, with_bills: bool):
+    names = ("landing_files", "notice_ledger", "receipt_items", "web_orders") + (("shop_bills",) if with_bills else ())
+    t = read_tables(spark, tables_dir, *names)
+    notices, new_items, new_notices = load_notice_batch(spark, prepare_messages(t["landing_files"]), t, out, with_bills)
     return notices, new_items, new_notices, t
 
 

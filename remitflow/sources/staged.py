@@ -54,8 +54,13 @@ def write_staged(df: DataFrame, folder: str, table: str) -> str:
     return path
 
 
-def read_staged(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, corrupt): typed rows of a staged folder and the lines that did not fit."""
+def read_staged(spark: SparkSession, folder: str, table: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, corrupt): typed rows of a staged folder and the lines that did not fit.
+
+    The parsed lines are saved once under ``work_dir`` and both results read
+    that copy: the text is parsed a single time, and Spark allows a filter on
+    the corrupt-record column only over saved parse results.
+    """
     schema = schemas.TABLES[table]
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (
@@ -75,6 +80,9 @@ def read_staged(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(f"{folder.rstrip('/')}/{table}")
     )
+    parsed = f"{work_dir.rstrip('/')}/{table}"
+    raw.write.mode("errorifexists").parquet(parsed)
+    raw = spark.read.parquet(parsed)
     rows = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     # Spark refuses a CSV scan whose only column is the corrupt record, so the
     # corrupt lines keep every column (typed fields that parsed, others null).
