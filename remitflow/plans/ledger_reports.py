@@ -365,3 +365,197 @@ def order_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.order_status_events(
         read_table(spark, tables_dir, "notice_ledger"), read_table(spark, tables_dir, "web_orders")
     )
+
+
+# SQL statements of the reports' results over the tables as views of the same
+# names (ANSI SQL in DuckDB's dialect).  They are written from the reports'
+# definitions, not from the DataFrame code, and serve as independent checks.
+
+DAILY_REGISTER_TOTALS_SQL = """
+SELECT register_date,
+       count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total,
+       CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total,
+       CAST(sum(CASE WHEN amount IS NOT NULL AND net_amount IS NOT NULL THEN amount - net_amount END)
+            AS DECIMAL(38,2)) AS fee_total
+FROM pay_ledger
+GROUP BY register_date
+"""
+
+FEE_RATE_BY_TYPE_MONTH_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', payment_ts) AS DATE) AS month, payment_type,
+         count(*) AS payments,
+         CAST(sum(CASE WHEN amount IS NOT NULL AND net_amount IS NOT NULL THEN amount END) AS DECIMAL(38,2))
+           AS amount_total,
+         CAST(sum(CASE WHEN amount IS NOT NULL AND net_amount IS NOT NULL THEN amount - net_amount END)
+           AS DECIMAL(38,2)) AS fee_total
+  FROM pay_ledger
+  GROUP BY 1, 2
+)
+SELECT month, payment_type, payments, amount_total, fee_total,
+       CASE WHEN amount_total IS NULL OR amount_total = 0 THEN NULL
+            ELSE CAST(fee_total AS DOUBLE) / CAST(amount_total AS DOUBLE) END AS fee_rate
+FROM g
+"""
+
+PAYER_HISTORY_SQL = """
+WITH p AS (
+  SELECT lower(trim(CASE WHEN strpos(order_uid, ' #') > 0
+                         THEN substr(order_uid, 1, strpos(order_uid, ' #') - 1)
+                         ELSE order_uid END)) AS payer,
+         amount, payment_ts
+  FROM pay_ledger
+)
+SELECT payer, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total,
+       min(payment_ts) AS first_payment_ts, max(payment_ts) AS last_payment_ts
+FROM p
+WHERE strpos(payer, '@') > 0
+GROUP BY payer
+"""
+
+TOP_WALLETS_SQL = """
+WITH w AS (
+  SELECT wallet, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total
+  FROM pay_ledger WHERE wallet IS NOT NULL GROUP BY wallet
+), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY amount_total DESC NULLS LAST, wallet ASC) AS INTEGER) AS rank,
+         wallet, payments, amount_total
+  FROM w
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+PAYMENT_NOTICE_RECONCILIATION_SQL = """
+WITH n AS (
+  SELECT txn_id, count(*) AS notices FROM notice_ledger WHERE txn_id IS NOT NULL GROUP BY txn_id
+), d AS (
+  SELECT DISTINCT n.txn_id FROM notice_ledger n JOIN pay_ledger p ON p.txn_id = n.txn_id
+  WHERE n.amount IS DISTINCT FROM p.amount
+)
+SELECT coalesce(p.txn_id, n.txn_id) AS txn_id, p.amount AS payment_amount, coalesce(n.notices, 0) AS notices,
+       CASE WHEN n.txn_id IS NULL THEN 'no_notice'
+            WHEN p.txn_id IS NULL THEN 'no_payment'
+            WHEN d.txn_id IS NOT NULL THEN 'amount_differs'
+            ELSE 'ok' END AS status
+FROM pay_ledger p
+FULL OUTER JOIN n ON p.txn_id = n.txn_id
+LEFT JOIN d ON d.txn_id = coalesce(p.txn_id, n.txn_id)
+"""
+
+REFUND_PAYMENT_CHECK_SQL = """
+SELECT r.txn_id, r.amount AS refund_amount, p.amount AS payment_amount,
+       CASE WHEN p.txn_id IS NULL THEN 'no_payment'
+            WHEN r.amount IS NULL OR p.amount IS NULL THEN 'unknown'
+            WHEN r.amount > p.amount THEN 'exceeds_payment'
+            WHEN r.amount < p.amount THEN 'partial'
+            ELSE 'full' END AS status
+FROM refund_ledger r LEFT JOIN pay_ledger p ON p.txn_id = r.txn_id
+"""
+
+LINK_PAYMENTS_TO_BILLS_SQL = """
+WITH j AS (
+  SELECT b.*, p.net_amount AS p_net, p.payment_ts AS p_ts,
+         (coalesce(b.is_internet, false) AND NOT coalesce(b.is_paid, true)
+          AND b.inet_amount IS NULL AND p.order_id IS NOT NULL) AS eligible
+  FROM shop_bills b LEFT JOIN pay_ledger p ON p.order_id = b.order_id
+)
+SELECT bill_no, order_id, is_internet, is_paid,
+       CASE WHEN eligible THEN p_net ELSE inet_amount END AS inet_amount,
+       CASE WHEN eligible THEN p_ts ELSE inet_ts END AS inet_ts,
+       CASE WHEN eligible THEN true ELSE notify END AS notify,
+       CAST(CASE WHEN eligible THEN 3 ELSE payment_system_id END AS INTEGER) AS payment_system_id,
+       status
+FROM j
+"""
+
+UNLINKED_PAYMENTS_SQL = f"""
+WITH linked AS ({LINK_PAYMENTS_TO_BILLS_SQL})
+SELECT p.txn_id, p.order_id, p.amount, p.payment_ts,
+       (SELECT count(*) FROM shop_bills b WHERE b.order_id = p.order_id) AS bills
+FROM pay_ledger p
+WHERE NOT EXISTS (
+  SELECT 1 FROM linked l
+  WHERE l.order_id = p.order_id AND l.payment_system_id = 3 AND l.inet_ts = p.payment_ts
+)
+"""
+
+LINKED_AMOUNT_MISMATCH_SQL = """
+SELECT b.bill_no, b.order_id, b.inet_amount, p.net_amount, b.inet_ts, p.payment_ts
+FROM shop_bills b JOIN pay_ledger p ON p.order_id = b.order_id
+WHERE b.payment_system_id = 3
+  AND (b.inet_amount IS DISTINCT FROM p.net_amount OR b.inet_ts IS DISTINCT FROM p.payment_ts)
+"""
+
+AMBIGUOUS_WEB_ORDERS_SQL = """
+SELECT order_id, count(*) AS "rows", count(DISTINCT bill_no) AS bills
+FROM web_orders GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORDER_ID_RULE_DISAGREEMENT_SQL = """
+WITH p AS (
+  SELECT txn_id, order_uid, order_id,
+         CASE WHEN regexp_matches(order_uid, ' #[0-9]')
+              THEN TRY_CAST(trim(replace(split_part(order_uid, '#', 2), '"', '')) AS BIGINT) END AS p2_order_id
+  FROM pay_ledger
+)
+SELECT * FROM p WHERE p2_order_id IS NULL OR p2_order_id <> order_id
+"""
+
+REISSUED_NOTICES_SQL = """
+SELECT txn_id, count(*) AS notices, min(notice_id) AS first_notice_id, max(notice_id) AS last_notice_id,
+       count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) > 1 AS amounts_differ
+FROM notice_ledger WHERE txn_id IS NOT NULL
+GROUP BY txn_id HAVING count(*) >= 2
+"""
+
+DUPLICATE_RECEIPT_ITEMS_SQL = """
+SELECT txn_id, item_name, qty, price, count(*) AS copies, min(item_id) AS first_item_id
+FROM receipt_items GROUP BY txn_id, item_name, qty, price HAVING count(*) >= 2
+"""
+
+RECEIPT_TOTAL_MISMATCH_SQL = """
+WITH t AS (
+  SELECT txn_id, count(*) AS item_lines,
+         CASE WHEN count(*) = count(qty * price)
+              THEN CAST(sum(round(qty * price, 2)) AS DECIMAL(38,2)) END AS items_total
+  FROM receipt_items GROUP BY txn_id
+)
+SELECT n.notice_id, n.txn_id, n.amount, t.items_total, t.item_lines
+FROM notice_ledger n JOIN t ON t.txn_id = n.txn_id
+WHERE t.items_total IS NULL OR n.amount IS NULL OR t.items_total <> n.amount
+"""
+
+ORDER_ID_FROM_UID_SQL = """
+WITH n AS (
+  SELECT notice_id, order_uid, order_id,
+         TRY_CAST(trim(CASE WHEN strpos(order_uid, ' #') > 0
+                            THEN regexp_extract(order_uid, '(?s)^.* #(.*)$', 1)
+                            ELSE order_uid END) AS INTEGER) AS uid32
+  FROM notice_ledger WHERE order_uid IS NOT NULL
+)
+SELECT notice_id, order_uid, CAST(uid32 AS BIGINT) AS uid_order_id, order_id, uid32 = order_id AS matches
+FROM n
+"""
+
+MARK_BILLS_PAID_SQL = """
+WITH w AS (
+  SELECT order_id, max(bill_no) AS bill_no FROM web_orders
+  WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) = 1
+), m AS (
+  SELECT DISTINCT w.bill_no FROM w JOIN notice_ledger n ON n.order_id = w.order_id WHERE w.bill_no IS NOT NULL
+)
+SELECT b.bill_no, b.order_id, b.is_internet, b.is_paid, b.inet_amount, b.inet_ts, b.notify, b.payment_system_id,
+       CAST(CASE WHEN m.bill_no IS NOT NULL AND (b.status IS NULL OR b.status < 2) THEN 2 ELSE b.status END
+            AS INTEGER) AS status
+FROM shop_bills b LEFT JOIN m ON m.bill_no = b.bill_no
+"""
+
+ORDER_STATUS_EVENTS_SQL = """
+WITH amb AS (
+  SELECT order_id FROM web_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+)
+SELECT n.notice_id, n.order_id, CAST(2 AS INTEGER) AS status
+FROM notice_ledger n
+WHERE n.order_id IS NULL OR n.order_id NOT IN (SELECT order_id FROM amb)
+"""
