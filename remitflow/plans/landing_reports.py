@@ -81,7 +81,7 @@ def parse_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_notice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt rows of the notices' item lines with the transaction above them."""
-    return notices.parse_notice_items(inbox_messages(spark, tables_dir)).drop("item_rank")
+    return notices.parse_notice_items(inbox_messages(spark, tables_dir)).drop("item_rank", "above_txn")
 
 
 def number_notice_items(spark: SparkSession, tables_dir: str) -> DataFrame:

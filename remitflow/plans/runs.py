@@ -56,22 +56,34 @@ def _with_run(rows: DataFrame, msgs: DataFrame) -> DataFrame:
     return rows.join(msgs.select("path", "run"), "path")
 
 
-def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True) -> DataFrame:
+def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True, out=None) -> DataFrame:
+    """Checked payment rows; with ``out`` the parsed rows are saved once before the checks read them."""
     rows = _with_run(registers.parse_payment_registers(msgs, config), msgs)
+    if out:
+        rows = materialize(spark, rows, out, "payment_rows")
     return ledger_ops.check_files(spark, rows, pay_ledger, PAYMENT_KEYS, stop_on_error)
 
 
-def check_refunds(spark, msgs, refund_ledger, stop_on_error=True) -> DataFrame:
+def check_refunds(spark, msgs, refund_ledger, stop_on_error=True, out=None) -> DataFrame:
+    """Checked refund rows; with ``out`` the parsed rows are saved once before the checks read them."""
     rows = _with_run(registers.parse_refund_registers(msgs), msgs)
+    if out:
+        rows = materialize(spark, rows, out, "refund_rows")
     return ledger_ops.check_files(spark, rows, refund_ledger, REFUND_KEYS, stop_on_error)
 
 
-def check_notice_messages(msgs, notice_ledger, web_orders, items=None) -> tuple[DataFrame, DataFrame]:
-    """(checked notices, item lines): one outcome per notice file, files in path order."""
+def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=None, out=None) -> tuple[DataFrame, DataFrame]:
+    """(checked notices, item lines): one outcome per notice file, files in path order.
+
+    With ``spark`` and ``out`` the parsed notices are saved once, since the
+    checks read them three times (keys against the ledger, owners, outcomes).
+    """
     notice_msgs = msgs.where(F.col("kind") == "notice")
     if items is None:
         items = notice_ops.notice_item_lines(notice_msgs)
     parsed = notice_ops.parse_notices(notice_msgs, items).withColumn("order", F.col("path"))
+    if out:
+        parsed = materialize(spark, parsed, out, "notice_rows")
     return ledger_ops.check_notices(parsed, notice_ledger, web_orders).drop("order"), items
 
 
@@ -156,10 +168,12 @@ def file_outcomes(msgs: DataFrame, pay_checked: DataFrame, ref_checked: DataFram
 def daily_checks(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT, stop_on_error: bool = True):
     """Prepared messages and the checked rows of every message kind, each written under ``out``."""
     msgs = materialize(spark, prepare_messages(t["landing_files"], config), out, "messages")
-    pay = materialize(spark, check_payments(spark, msgs, t["pay_ledger"], config, stop_on_error), out, "payment_checks")
-    ref = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], stop_on_error), out, "refund_checks")
+    pay = materialize(
+        spark, check_payments(spark, msgs, t["pay_ledger"], config, stop_on_error, out), out, "payment_checks"
+    )
+    ref = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], stop_on_error, out), out, "refund_checks")
     items = materialize(spark, notice_ops.notice_item_lines(msgs.where(F.col("kind") == "notice")), out, "notice_items")
-    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items)
+    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out)
     notices = materialize(spark, notices, out, "notice_checks")
     return msgs, pay, ref, notices, items
 
@@ -239,10 +253,10 @@ def _append_checked(spark, tables_dir, out_dir, kind):
     t = read_tables(spark, tables_dir, *names)
     msgs = materialize(spark, prepare_messages(t["landing_files"]), out, "messages")
     if kind == "payments":
-        checked = materialize(spark, check_payments(spark, msgs, t["pay_ledger"]), out, "checks")
+        checked = materialize(spark, check_payments(spark, msgs, t["pay_ledger"], out=out), out, "checks")
         materialize(spark, accepted_rows(checked, schemas.PAYMENTS), out, "appended/pay_ledger")
     else:
-        checked = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"]), out, "checks")
+        checked = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], out=out), out, "checks")
         materialize(spark, accepted_rows(checked, schemas.REFUNDS), out, "appended/refund_ledger")
     materialize(spark, register_rejects(checked, kind), out, "rejects")
     return checked
@@ -268,7 +282,7 @@ def load_notice_batch(spark: SparkSession, msgs: DataFrame, t: dict, out: str, w
     """
     msgs = materialize(spark, msgs.where(F.col("kind") == "notice"), out, "messages")
     items = materialize(spark, notice_ops.notice_item_lines(msgs), out, "notice_items")
-    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items)
+    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out)
     notices = materialize(spark, notices, out, "notice_checks")
     new_notices = materialize(spark, accepted_rows(notices, schemas.NOTICES), out, "appended/notice_ledger")
     new_items = accepted_items(items, notices, t["receipt_items"])
@@ -323,7 +337,7 @@ def legacy_register_backfill(spark: SparkSession, tables_dir: str, out_dir: str
         "register_date", msg_ops.register_date(F.col("text"), (msg_ops.PAYMENT_DATE_LABEL,))
     )
     msgs = materialize(spark, msgs, out, "messages")
-    rows = _with_run(registers.parse_legacy_registers(msgs, config), msgs)
+    rows = materialize(spark, _with_run(registers.parse_legacy_registers(msgs, config), msgs), out, "rows")
     checked = materialize(spark, ledger_ops.check_files(spark, rows, t["pay_ledger"], PAYMENT_KEYS, True), out, "checks")
     new_pay = materialize(spark, accepted_rows(checked, schemas.PAYMENTS), out, "appended/pay_ledger")
     materialize(spark, register_rejects(checked, "payments"), out, "rejects")
