@@ -183,3 +183,33 @@ def expire_archive(spark: SparkSession, tables_dir: str, as_of: datetime = RETEN
     aged, kept, _expired = archive.expire_archive(lf, as_of, ts_col="modified_at", days=days)
     write_version(kept.drop("age_days", "expired"), work_folder(spark, "archive-kept") + "/messages")
     return aged.select("path", "age_days", "expired")
+
+
+# SQL statements of the landing reports that need no text decoding, over the
+# tables as views of the same names (DuckDB's dialect), as independent checks.
+
+SCAN_LANDING_FILES_SQL = """
+SELECT path, modified_at, length
+FROM landing_files
+WHERE starts_with(path, 'inbox/')
+  AND strpos(regexp_extract(path, '[^/]*$'), 'payreg') > 0
+  AND length > 0
+"""
+
+RESENT_MESSAGES_SQL = """
+SELECT min(path) AS first_path, count(*) AS copies, list(path ORDER BY path) AS paths
+FROM landing_files
+WHERE length > 0
+GROUP BY content
+HAVING count(*) >= 2
+"""
+
+EXPIRE_ARCHIVE_SQL = """
+WITH a AS (
+  SELECT path,
+         CAST(floor(datediff('microsecond', CAST(modified_at AS TIMESTAMP), TIMESTAMP '2025-03-01 00:00:00')
+                    / 86400000000.0) AS BIGINT) AS age_days
+  FROM landing_files
+)
+SELECT path, age_days, age_days > 60 AS expired FROM a
+"""

@@ -27,7 +27,7 @@ from remitflow.functions.orders import first_hash_order_id
 from remitflow.operators import ledger as ledger_ops
 from remitflow.operators import messages as msg_ops
 from remitflow.operators import notices as notice_ops
-from remitflow.operators import reconcile, registers
+from remitflow.operators import archive, reconcile, registers
 from remitflow.sources import landing
 from remitflow.sources.tables import conform, materialize, read_tables, work_folder
 
@@ -205,7 +205,7 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     )
 
     outcomes = materialize(spark, file_outcomes(msgs, pay, ref, notices), out, "file_outcomes")
-    stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts else F.col("modified_at")
+    stamp = archive.wall_time(run_ts) if run_ts else F.col("modified_at")
     archive = msgs.join(outcomes.select("path", "outcome", "archive_date"), "path").select(
         "path", "kind", "outcome", stamp.alias("archived_at"), "archive_date", "encoding", "text"
     )

@@ -25,6 +25,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
