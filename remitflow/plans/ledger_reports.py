@@ -559,3 +559,30 @@ SELECT n.notice_id, n.order_id, CAST(2 AS INTEGER) AS status
 FROM notice_ledger n
 WHERE n.order_id IS NULL OR n.order_id NOT IN (SELECT order_id FROM amb)
 """
+
+# The order numbers June 2024's payments mention, by the first-hash rule.
+BATCH_ORDER_IDS_SQL = """
+SELECT DISTINCT order_id FROM (
+  SELECT TRY_CAST(trim(replace(split_part(order_uid, '#', 2), '"', '')) AS BIGINT) AS order_id
+  FROM pay_ledger
+  WHERE register_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+    AND regexp_matches(order_uid, ' #[0-9]')
+) WHERE order_id IS NOT NULL
+"""
+
+BILLS_FOR_BATCH_ORDERS_SQL = f"""
+SELECT order_id, is_internet, is_paid, inet_amount
+FROM shop_bills WHERE order_id IN ({BATCH_ORDER_IDS_SQL})
+"""
+
+PAYMENTS_FOR_BATCH_ORDERS_SQL = f"""
+SELECT txn_id, order_uid, amount, currency, net_amount, payment_ts, wallet, description, payment_type,
+       payment_purpose, register_date, order_id
+FROM pay_ledger WHERE order_id IN ({BATCH_ORDER_IDS_SQL})
+"""
+
+RECONCILE_BATCH_ORDERS_SQL = f"""
+SELECT b.order_id AS bill_order_id, p.order_id AS payment_order_id, b.is_internet, b.is_paid, b.inet_amount
+FROM shop_bills b JOIN pay_ledger p ON p.order_id = b.order_id
+WHERE b.order_id IN ({BATCH_ORDER_IDS_SQL})
+"""
