@@ -221,35 +221,40 @@ def order_id_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def key_violations(df: DataFrame, table: str, unique, filled) -> list[DataFrame]:
-    out = []
-    for c in unique:
-        out.append(
-            df.where(F.col(c).isNotNull())
-            .groupBy(c)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col(c).cast("string").alias("key_value"),
-                F.lit("repeated").alias("reason"),
-                "rows",
-            )
+    """Repeated key values and null counts of ``table``.
+
+    All unique columns are checked in one grouped pass over (column, value)
+    pairs, so the table is shuffled once whatever the number of keys, and all
+    NOT NULL columns in one global aggregate with partial counts.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c in unique])
+        ).alias("k")
+    ).select("k.*")
+    repeated = (
+        pairs.where(F.col("key_value").isNotNull())
+        .groupBy("column_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .select(F.lit(table).alias("table_name"), "column_name", "key_value", F.lit("repeated").alias("reason"), "rows")
+    )
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in filled])
+    nulls = (
+        counts.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("rows")) for c in filled])).alias("n")
         )
-    for c in filled:
-        out.append(
-            df.where(F.col(c).isNull())
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 0)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit(None).cast("string").alias("key_value"),
-                F.lit("null").alias("reason"),
-                "rows",
-            )
+        .select("n.*")
+        .where(F.col("rows") > 0)
+        .select(
+            F.lit(table).alias("table_name"),
+            "column_name",
+            F.lit(None).cast("string").alias("key_value"),
+            F.lit("null").alias("reason"),
+            "rows",
         )
-    return out
+    )
+    return [repeated, nulls]
 
 
 def ledger_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
