@@ -118,6 +118,34 @@ def approx_amount_quantiles_by_month(spark: SparkSession, tables_dir: str, accur
     )
 
 
+def refund_totals_by_register_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per refund register day: refunds, refunded amount and goods amount (a null date is its own group)."""
+    r = read_table(spark, tables_dir, "refund_ledger")
+    return r.groupBy("register_date").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.sum("amount").cast(D38).alias("amount_total"),
+        F.sum("goods_amount").cast(D38).alias("goods_total"),
+    )
+
+
+def open_bills_without_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open internet bills (eligible for linking) whose order has no ledger payment.
+
+    These are the bills linking cannot settle: the customer has not paid, or
+    paid through a channel the registers do not carry.  The bills are first cut
+    to the eligible ones, so only that subset meets the ledger in the anti join.
+    """
+    bills = read_table(spark, tables_dir, "shop_bills")
+    pay = read_table(spark, tables_dir, "pay_ledger").select("order_id")
+    open_bills = bills.where(
+        F.coalesce(F.col("is_internet"), F.lit(False))
+        & ~F.coalesce(F.col("is_paid"), F.lit(True))
+        & F.col("inet_amount").isNull()
+        & F.col("order_id").isNotNull()
+    )
+    return open_bills.join(pay, "order_id", "left_anti").select("bill_no", "order_id", "status")
+
+
 def payment_notice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register payments against notices by transaction: missing, extra or differing amounts.
 
@@ -591,3 +619,18 @@ SELECT b.order_id AS bill_order_id, p.order_id AS payment_order_id, b.is_interne
 FROM shop_bills b JOIN pay_ledger p ON p.order_id = b.order_id
 WHERE b.order_id IN ({BATCH_ORDER_IDS_SQL})
 """
+
+REFUND_TOTALS_BY_REGISTER_DAY_SQL = """
+SELECT register_date, count(*) AS refunds,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total,
+       CAST(sum(goods_amount) AS DECIMAL(38,2)) AS goods_total
+FROM refund_ledger GROUP BY register_date
+"""
+
+OPEN_BILLS_WITHOUT_PAYMENT_SQL = """
+SELECT b.bill_no, b.order_id, b.status
+FROM shop_bills b
+WHERE coalesce(b.is_internet, false) AND NOT coalesce(b.is_paid, true) AND b.inet_amount IS NULL
+  AND b.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pay_ledger p WHERE p.order_id = b.order_id)
+"""
