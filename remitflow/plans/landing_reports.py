@@ -22,12 +22,13 @@ from remitflow.sources.tables import read_table, work_folder, write_version
 def inbox_messages(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Decoded and classified inbox files of the landing table."""
     lf = read_table(spark, tables_dir, "landing_files")
-    return messages.classify_messages(landing.decode_messages(landing.scan_landing(lf, config)), config)
+    scanned = landing.spread(landing.scan_landing(lf, config))
+    return messages.classify_messages(landing.decode_messages(scanned), config)
 
 
 def legacy_messages(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     lf = read_table(spark, tables_dir, "landing_files")
-    return landing.decode_legacy(landing.scan_landing(lf, config, prefix=config.legacy_prefix))
+    return landing.decode_legacy(landing.spread(landing.scan_landing(lf, config, prefix=config.legacy_prefix)))
 
 
 def scan_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ REFUND_KEYS = ("txn_id",)
 
 def prepare_messages(landing_files: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Scanned inbox files, decoded and classified, with register date and run date."""
-    m = msg_ops.classify_messages(landing.decode_messages(landing.scan_landing(landing_files, config)), config)
+    scanned = landing.spread(landing.scan_landing(landing_files, config))
+    m = msg_ops.classify_messages(landing.decode_messages(scanned), config)
     return msg_ops.with_register_date(m).withColumn("run", F.to_date("modified_at"))
 
 
@@ -332,7 +333,8 @@ def legacy_register_backfill(spark: SparkSession, tables_dir: str, out_dir: str
     """Load old-layout registers of early 2023 in path order as one run, then relink all payments."""
     out = out_dir or work_folder(spark, "legacy-backfill")
     t = read_tables(spark, tables_dir, "landing_files", "pay_ledger", "shop_bills")
-    msgs = landing.decode_legacy(landing.scan_landing(t["landing_files"], config, prefix=config.legacy_prefix))
+    scanned = landing.spread(landing.scan_landing(t["landing_files"], config, prefix=config.legacy_prefix))
+    msgs = landing.decode_legacy(scanned)
     msgs = msgs.withColumn("run", F.lit(0)).withColumn(
         "register_date", msg_ops.register_date(F.col("text"), (msg_ops.PAYMENT_DATE_LABEL,))
     )
