@@ -68,22 +68,6 @@ def scan_landing(landing: DataFrame, config: Config = DEFAULT, prefix: str | Non
     )
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread landing rows over the cluster's cores when the scan gives fewer partitions.
-
-    A large landing table is split by the file source into many more partitions
-    than cores and is returned unchanged, so its content is never shuffled.  A
-    small one stored as a single row group would otherwise decode and parse all
-    messages in one task; its few rows are cheap to redistribute.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "path")
-
-
 def decode_messages(files: DataFrame) -> DataFrame:
     """Add ``encoding`` and ``text``: UTF-8 kept, anything else read as CP1251, CR LF made LF."""
     encoding, text = decode_auto(F.col("content"))
