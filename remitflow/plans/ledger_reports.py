@@ -17,7 +17,7 @@ from remitflow.config import DEFAULT
 from remitflow.functions.orders import first_hash_order_id, order_id_of
 from remitflow.operators import reconcile
 from remitflow.schemas import LEDGERS
-from remitflow.sources.tables import read_table
+from remitflow.sources.tables import new_label, read_table, work_folder
 
 D38 = "decimal(38,2)"
 
@@ -393,11 +393,20 @@ def mark_bills_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def order_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One paid-status event per notice whose order is not ambiguous."""
-    return reconcile.order_status_events(
+def order_status_events(spark: SparkSession, tables_dir: str, outbox_dir: str | None = None) -> DataFrame:
+    """One paid-status event per notice whose order is not ambiguous, appended to the outbox.
+
+    The outbox table (``<outbox_dir>/order_status_events``, by default in a fresh
+    folder of the work area) gains one partition per call, named by a new run
+    id; the result is that partition, the events this call emitted.
+    """
+    events = reconcile.order_status_events(
         read_table(spark, tables_dir, "notice_ledger"), read_table(spark, tables_dir, "web_orders")
     )
+    outbox = f"{(outbox_dir or work_folder(spark, 'outbox')).rstrip('/')}/order_status_events"
+    part = f"{outbox}/run_id={new_label()}"
+    events.write.mode("errorifexists").parquet(part)
+    return spark.read.schema(reconcile.EVENT_SCHEMA).parquet(part)
 
 
 # SQL statements of the reports' results over the tables as views of the same
