@@ -72,16 +72,21 @@ def check_refunds(spark, msgs, refund_ledger, stop_on_error=True, out=None) -> D
     return ledger_ops.check_files(spark, rows, refund_ledger, REFUND_KEYS, stop_on_error)
 
 
-def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=None, out=None) -> tuple[DataFrame, DataFrame]:
-    """(checked notices, item lines): one outcome per notice file, files in path order.
-
-    With ``spark`` and ``out`` the parsed notices are saved once, since the
-    checks read them three times (keys against the ledger, owners, outcomes).
+def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=None, out=None,
+                          by_run: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(checked notices, item lines): one outcome per notice file.
+
+    Files are taken in path order, or with ``by_run`` in (run, path) order, so
+    that each daily run sees the notices the earlier runs loaded.  With
+    ``spark`` and ``out`` the parsed notices are saved once, since the checks
+    read them three times (keys against the ledger, owners, outcomes).
     """
     notice_msgs = msgs.where(F.col("kind") == "notice")
     if items is None:
         items = notice_ops.notice_item_lines(notice_msgs)
-    parsed = notice_ops.parse_notices(notice_msgs, items).withColumn("order", F.col("path"))
+    parsed = notice_ops.parse_notices(notice_msgs, items)
+    order = F.struct("run", "path") if by_run else F.col("path")
+    parsed = parsed.join(notice_msgs.select("path", "run", order.alias("order")), "path")
     if out:
         parsed = materialize(spark, parsed, out, "notice_rows")
     return ledger_ops.check_notices(parsed, notice_ledger, web_orders).drop("order"), items
@@ -91,11 +96,12 @@ def accepted_rows(checked: DataFrame, schema) -> DataFrame:
     return conform(checked.where(F.col("outcome") == "accepted"), schema)
 
 
-def accepted_items(items: DataFrame, checked_notices: DataFrame, receipt_items: DataFrame) -> DataFrame:
-    """Items of accepted notices with ids continuing the ledger's largest id."""
-    acc = checked_notices.where(F.col("outcome") == "accepted").select("path")
+def accepted_items(items: DataFrame, checked_notices: DataFrame, receipt_items: DataFrame,
+                   order=("path",)) -> DataFrame:
+    """Items of accepted notices with ids continuing the ledger's largest id, in ``order`` of their files."""
+    acc = checked_notices.where(F.col("outcome") == "accepted").select("path", "run")
     start = receipt_items.agg(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
-    return notice_ops.number_items(items.join(acc, "path", "left_semi"), start)
+    return notice_ops.number_items(items.join(acc, "path"), start, order=tuple(order))
 
 
 def register_rejects(checked: DataFrame, kind: str) -> DataFrame:
@@ -173,7 +179,7 @@ def daily_checks(spark: SparkSession, t: dict, out: str, config: Config = DEFAUL
     )
     ref = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], stop_on_error, out), out, "refund_checks")
     items = materialize(spark, notice_ops.notice_item_lines(msgs.where(F.col("kind") == "notice")), out, "notice_items")
-    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out)
+    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out, by_run=True)
     notices = materialize(spark, notices, out, "notice_checks")
     return msgs, pay, ref, notices, items
 
@@ -185,7 +191,7 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     new_pay = materialize(spark, accepted_rows(pay, schemas.PAYMENTS), out, "appended/pay_ledger")
     new_ref = materialize(spark, accepted_rows(ref, schemas.REFUNDS), out, "appended/refund_ledger")
     new_notices = materialize(spark, accepted_rows(notices, schemas.NOTICES), out, "appended/notice_ledger")
-    new_items = accepted_items(items, notices, t["receipt_items"])
+    new_items = accepted_items(items, notices, t["receipt_items"], order=("run", "path"))
     new_items = materialize(spark, conform(new_items, schemas.RECEIPT_ITEMS), out, "appended/receipt_items")
     rejects = register_rejects(pay, "payments").unionByName(register_rejects(ref, "refunds")).unionByName(
         notice_rejects(notices, items)
