@@ -137,3 +137,45 @@ def test_late_registers_and_archive(spark, name):
         p: (m["kind"], RUN_TS, m["register_date"] if m["kind"] in ("payments", "refunds") and m["register_date"] else RUN_TS.date())
         for p, m in want.items()
     }
+
+
+NOTICE_LABELS = ("Извещение № ", "Время платежа: ", "Сумма: ", "Номер транзакции: ", "Идентификатор клиента: ",
+                 "Номер в магазине: ")
+ITEM_LINE = re.compile(r"^(.*) (.*)\*(.*) руб\.")
+
+
+def _decimal(text, places):
+    """(value, bad): empty is null; otherwise a plain decimal with at most ``places`` places."""
+    if text == "":
+        return None, False
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,%d})?" % places, text):
+        return None, True
+    from decimal import Decimal
+
+    return Decimal(text), False
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_notice_items(spark, name):
+    folder = _folder(name)
+    want = {}
+    for path, m in inbox(folder).items():
+        if m["kind"] != "notice":
+            continue
+        txn = None
+        for line_no, line in enumerate(m["text"].split("\n"), 1):
+            if line.startswith("Номер транзакции: "):
+                value = line[len("Номер транзакции: "):].strip(" ")
+                txn = int(value) if re.fullmatch(r"[+-]?[0-9]+", value) else None
+                continue
+            if any(line.startswith(label) for label in NOTICE_LABELS):
+                continue
+            match = ITEM_LINE.match(line)
+            if match:
+                qty, qty_bad = _decimal(match[2].strip(), 3)
+                price, price_bad = _decimal(match[3].strip(), 2)
+                name_ = match[1].strip().replace('\\"', '"')
+                want[(path, line_no)] = (txn, name_, qty, price, "malformed" if qty_bad or price_bad else None)
+    got = {(r.path, r.line_no): (r.txn_id, r.item_name, r.qty, r.price, r.error)
+           for r in lands.parse_notice_items(spark, folder).collect()}
+    assert got == want

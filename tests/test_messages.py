@@ -168,6 +168,13 @@ def test_notice_amount_outside_rub_is_missing(spark):
     assert row.error == "malformed" and row.amount is None
 
 
+def test_notice_item_name_keeps_a_lone_carriage_return(spark):
+    content = NOTICE.replace("99001 Доставка".encode(), "99001 Дос\rтавка".encode())
+    msgs = decoded(spark, [("inbox/d/3-payreg.txt", content)])
+    names = [r.item_name for r in notices.parse_notice_items(msgs).orderBy("line_no").collect()]
+    assert names[-1] == "99001 Дос\rтавка по городу"
+
+
 def test_notice_items(spark):
     msgs = decoded(spark, [("inbox/d/3-payreg.txt", NOTICE)])
     got = [(r.line_no, r.txn_id, r.item_name, r.qty, r.price, r.error)
