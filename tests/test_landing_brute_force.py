@@ -7,6 +7,7 @@ import math
 import os
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,8 +151,6 @@ def _decimal(text, places):
         return None, False
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,%d})?" % places, text):
         return None, True
-    from decimal import Decimal
-
     return Decimal(text), False
 
 
@@ -179,3 +178,82 @@ def test_notice_items(spark, name):
     got = {(r.path, r.line_no): (r.txn_id, r.item_name, r.qty, r.price, r.error)
            for r in lands.parse_notice_items(spark, folder).collect()}
     assert got == want
+
+
+PAYMENT_KINDS = ["long", "text", "money", "text", "money", "ts", "text", "text", "text"]
+
+
+def _csv(raw):
+    """(value, bad) of one split field read as CSV."""
+    if raw == "":
+        return None, False
+    if len(raw) >= 2 and raw[0] == '"' and raw[-1] == '"':
+        inner = raw[1:-1]
+        return inner.replace('""', '"'), '"' in inner.replace('""', "")
+    return raw, '"' in raw
+
+
+def _integer(text, bits=64):
+    text = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value, limit = int(text), 2 ** (bits - 1)
+    return value if -limit <= value < limit else None
+
+
+def _money(text):
+    text = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,2})?", text):
+        return None
+    return Decimal(text).quantize(Decimal("0.01"))
+
+
+def _ts(text):
+    m = re.fullmatch(r"(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})", text.strip(" "))
+    if not m:
+        return None
+    try:
+        return dt.datetime(int(m[3]), int(m[2]), int(m[1]), int(m[4]), int(m[5]), int(m[6]))
+    except ValueError:
+        return None
+
+
+def _order_id_of(uid):
+    """The ledger rule: text after the last ' #' (all of it without one) as a 32-bit integer."""
+    if uid is None:
+        return None
+    return _integer(uid.rsplit(" #", 1)[1] if " #" in uid else uid, 32)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_payment_register_rows(spark, name):
+    folder = _folder(name)
+    readers = {"long": _integer, "money": _money, "ts": _ts}
+    want = {}
+    for path, m in inbox(folder).items():
+        if m["kind"] != "payments":
+            continue
+        for line_no, line in enumerate(m["text"].split("\n"), 1):
+            if "shop.example" not in line:
+                continue
+            fields = (line.split(";") + [""] * 9)[:9]
+            fields = [x if j == 0 or not x.startswith(" ") else x[1:] for j, x in enumerate(fields)]
+            bad, values = False, []
+            for raw, kind in zip(fields, PAYMENT_KINDS):
+                value, quote_bad = _csv(raw)
+                bad |= quote_bad
+                if kind != "text" and value is not None:
+                    value = readers[kind](value)
+                    bad |= value is None
+                values.append(value)
+            order_id = _order_id_of(values[1])
+            bad |= values[1] is not None and order_id is None
+            if bad:
+                want[(path, line_no)] = (None,) * 11 + ("malformed",)
+            else:
+                error = "null_key" if values[0] is None or values[1] is None else None
+                want[(path, line_no)] = tuple(values) + (m["register_date"], order_id, error)
+    got = {(r.path, r.line_no): (r.txn_id, r.order_uid, r.amount, r.currency, r.net_amount, r.payment_ts, r.wallet,
+                                 r.description, r.payment_type, r.register_date, r.order_id, r.error)
+           for r in lands.parse_payment_registers(spark, folder).collect()}
+    assert got == want
