@@ -84,7 +84,7 @@ def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=Non
     notice_msgs = msgs.where(F.col("kind") == "notice")
     if items is None:
         items = notice_ops.notice_item_lines(notice_msgs)
-    parsed = notice_ops.parse_notices(notice_msgs, items)
+    parsed = notice_ops.parse_notices(notice_msgs, items, item_errors=True)
     order = F.struct("run", "path") if by_run else F.col("path")
     parsed = parsed.join(notice_msgs.select("path", "run", order.alias("order")), "path")
     if out:

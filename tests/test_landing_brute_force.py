@@ -257,3 +257,56 @@ def test_payment_register_rows(spark, name):
                                  r.description, r.payment_type, r.register_date, r.order_id, r.error)
            for r in lands.parse_payment_registers(spark, folder).collect()}
     assert got == want
+
+
+NOTICE_FIELDS = (
+    ("Извещение № ", "long"),
+    ("Время платежа: ", "ts"),
+    ("Сумма: ", "money"),
+    ("Номер транзакции: ", "long"),
+    ("Идентификатор клиента: ", "text"),
+    ("Номер в магазине: ", "long"),
+)
+
+
+def _notice_row(text):
+    """(notice_id, payment_ts, amount, txn_id, order_uid, order_id, error) of one notice text."""
+    lines = text.split("\n")
+    found = {label: [] for label, _kind in NOTICE_FIELDS}
+    txn_line = item_line = None
+    for line_no, line in enumerate(lines, 1):
+        for label, _kind in NOTICE_FIELDS:
+            if line.startswith(label):
+                value = line[len(label):]
+                if label == "Сумма: ":
+                    if not value.endswith(" RUB"):
+                        continue
+                    value = value[: -len(" RUB")]
+                found[label].append(value)
+                if label == "Номер транзакции: " and txn_line is None:
+                    txn_line = line_no
+        if item_line is None and not any(line.startswith(lb) for lb, _k in NOTICE_FIELDS) and ITEM_LINE.match(line):
+            item_line = line_no
+    readers = {"long": _integer, "money": _money, "ts": _ts, "text": lambda t: t}
+    values, type_bad = [], False
+    for label, kind in NOTICE_FIELDS:
+        raw = found[label][0] if found[label] else ""
+        raw = None if raw == "" else raw
+        value = None if raw is None else readers[kind](raw)
+        type_bad |= raw is not None and value is None
+        values.append(value)
+    label_bad = any(len(v) != 1 for v in found.values())
+    early = item_line is not None and (txn_line is None or item_line < txn_line)
+    if type_bad:
+        values = [None] * 6
+    error = "malformed" if label_bad or type_bad or early else ("null_key" if values[0] is None else None)
+    return tuple(values) + (error,)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_notice_rows(spark, name):
+    folder = _folder(name)
+    want = {p: _notice_row(m["text"]) for p, m in inbox(folder).items() if m["kind"] == "notice"}
+    got = {r.path: (r.notice_id, r.payment_ts, r.amount, r.txn_id, r.order_uid, r.order_id, r.error)
+           for r in lands.parse_notices(spark, folder).collect()}
+    assert got == want
