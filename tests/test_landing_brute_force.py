@@ -310,3 +310,39 @@ def test_notice_rows(spark, name):
     got = {r.path: (r.notice_id, r.payment_ts, r.amount, r.txn_id, r.order_uid, r.order_id, r.error)
            for r in lands.parse_notices(spark, folder).collect()}
     assert got == want
+
+
+REFUND_KINDS = ["long", "money", "text", "ts", "text", "money", "text", "text", "text", "text", "text"]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_refund_register_rows(spark, name):
+    folder = _folder(name)
+    readers = {"long": _integer, "money": _money, "ts": _ts}
+    want = {}
+    for path, m in inbox(folder).items():
+        if m["kind"] != "refunds":
+            continue
+        for line_no, line in enumerate(m["text"].split("\n"), 1):
+            if "REF" not in line:
+                continue
+            fields = (line.split(";") + [""] * 11)[:11]
+            fields = [x if j == 0 or not x.startswith(" ") else x[1:] for j, x in enumerate(fields)]
+            bad, values = False, []
+            for raw, kind in zip(fields, REFUND_KINDS):
+                value, quote_bad = _csv(raw)
+                bad |= quote_bad
+                if kind != "text" and value is not None:
+                    value = readers[kind](value)
+                    bad |= value is None
+                values.append(value)
+            if bad:
+                want[(path, line_no)] = (None,) * 12 + ("malformed",)
+            else:
+                want[(path, line_no)] = tuple(values) + (m["register_date"], None if values[0] is not None else "null_key")
+    got = {
+        (r.path, r.line_no): (r.txn_id, r.amount, r.currency, r.refund_ts, r.wallet, r.goods_amount, r.goods_currency,
+                              r.order_ref, r.phone_number, r.payment_type, r.refund_id, r.register_date, r.error)
+        for r in lands.parse_refund_registers(spark, folder).collect()
+    }
+    assert got == want
