@@ -200,8 +200,10 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
 
     payments = t["pay_ledger"].unionByName(new_pay)
     batch = pay.where(F.col("outcome") == "accepted").select("run", "order_uid")
+    # The reports carry their run as a column; one folder per run would only
+    # multiply small files.
     for name, df in batch_reports(t["shop_bills"], payments, batch).items():
-        df.write.partitionBy("run").parquet(f"{out}/reports/{name}")
+        df.write.parquet(f"{out}/reports/{name}")
 
     linked = reconcile.link_payments(t["shop_bills"], payments, config)
     bills = reconcile.mark_bills_paid(linked, t["web_orders"], new_notices, config)

@@ -78,10 +78,14 @@ def write_version(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` under ``folder`` and read it back, cutting the lineage."""
+    """Write ``df`` under ``folder`` and read it back, cutting the lineage.
+
+    The read names the known schema, so no job is spent inferring it from the
+    files' footers.
+    """
     path = f"{folder.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_label() -> str:
