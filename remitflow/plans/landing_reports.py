@@ -151,12 +151,14 @@ def repeat_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("error").isNull())
         .select("order_id", "txn_id")
     )
+    # Distinct (order, transaction) pairs, then one grouped pass per order; the
+    # distinct is partial per task, so a payment seen in many copies is
+    # combined before it is shuffled.
     pairs = pay.unionByName(landed).where(F.col("order_id").isNotNull() & F.col("txn_id").isNotNull()).distinct()
-    counts = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments")).where(F.col("payments") >= 2)
     return (
-        pairs.join(counts.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
+        pairs.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("payments"), F.sort_array(F.collect_list("txn_id")).alias("txn_ids"))
+        .where(F.col("payments") >= 2)
     )
 
 

@@ -346,3 +346,19 @@ def test_refund_register_rows(spark, name):
         for r in lands.parse_refund_registers(spark, folder).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_repeat_order_payments(spark, name):
+    folder = _folder(name)
+    pairs = {(r["order_id"], r["txn_id"]) for r in pq.read_table(
+        os.path.join(folder, "pay_ledger.parquet"), columns=["order_id", "txn_id"]).to_pylist()}
+    for r in lands.parse_payment_registers(spark, folder).where("error IS NULL").collect():
+        pairs.add((r.order_id, r.txn_id))
+    by_order = {}
+    for order_id, txn_id in pairs:
+        if order_id is not None and txn_id is not None:
+            by_order.setdefault(order_id, set()).add(txn_id)
+    want = {o: (len(t), sorted(t)) for o, t in by_order.items() if len(t) >= 2}
+    got = {r.order_id: (r.payments, list(r.txn_ids)) for r in lands.repeat_order_payments(spark, folder).collect()}
+    assert got == want
