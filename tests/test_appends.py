@@ -94,3 +94,17 @@ def test_staged_export_reads_back_every_ledger(spark, name, scratch_dir):
         assert corrupt.count() == 0
         assert counts[table] == want.count()
         assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, want.collect()), key=str), table
+
+
+def test_notice_run_emits_one_event_per_loaded_notice(spark, sf_mid, scratch_dir):
+    loaded = {}
+    for r in runs.append_notices_checked(spark, sf_mid, os.path.join(scratch_dir, "append")).collect():
+        if r.outcome == "accepted":
+            loaded[r.path] = r.notice_id
+    appended = spark.read.parquet(os.path.join(scratch_dir, "append", "appended", "notice_ledger"))
+    want = sorted((r.notice_id, r.order_id, 2) for r in appended.collect())
+    events = runs.notice_status_run(spark, sf_mid, os.path.join(scratch_dir, "run"))
+    assert sorted(map(tuple, events.collect())) == want
+    assert len(want) == len(loaded)
+    bills = spark.read.parquet(os.path.join(scratch_dir, "run", "shop_bills"))
+    assert bills.count() == read_table(spark, sf_mid, "shop_bills").count()

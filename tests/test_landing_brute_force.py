@@ -154,18 +154,18 @@ def _decimal(text, places):
     return Decimal(text), False
 
 
-@pytest.mark.parametrize("name", FOLDERS)
-def test_notice_items(spark, name):
-    folder = _folder(name)
-    want = {}
+def _notice_items(folder):
+    """(path, line_no) -> (txn_id, item_name, qty, price, error, bound) for every item line."""
+    out = {}
     for path, m in inbox(folder).items():
         if m["kind"] != "notice":
             continue
-        txn = None
+        txn, bound = None, False
         for line_no, line in enumerate(m["text"].split("\n"), 1):
             if line.startswith("Номер транзакции: "):
                 value = line[len("Номер транзакции: "):].strip(" ")
                 txn = int(value) if re.fullmatch(r"[+-]?[0-9]+", value) else None
+                bound = True
                 continue
             if any(line.startswith(label) for label in NOTICE_LABELS):
                 continue
@@ -174,12 +174,30 @@ def test_notice_items(spark, name):
                 qty, qty_bad = _decimal(match[2].strip(), 3)
                 price, price_bad = _decimal(match[3].strip(), 2)
                 name_ = match[1].strip().replace('\\"', '"')
-                want[(path, line_no)] = (txn, name_, qty, price, "malformed" if qty_bad or price_bad else None)
+                out[(path, line_no)] = (txn, name_, qty, price, "malformed" if qty_bad or price_bad else None, bound)
+    return out
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_notice_items(spark, name):
+    folder = _folder(name)
+    want = {k: v[:5] for k, v in _notice_items(folder).items()}
     got = {(r.path, r.line_no): (r.txn_id, r.item_name, r.qty, r.price, r.error)
            for r in lands.parse_notice_items(spark, folder).collect()}
     assert got == want
 
 
+@pytest.mark.parametrize("name", FOLDERS)
+def test_item_ids_continue_the_ledger_in_load_order(spark, name):
+    folder = _folder(name)
+    start = max(pq.read_table(os.path.join(folder, "receipt_items.parquet"), columns=["item_id"])
+                .column("item_id").to_pylist() or [0])
+    bound = sorted(k for k, v in _notice_items(folder).items() if v[5])
+    want = {k: start + i + 1 for i, k in enumerate(bound)}
+    got = {(r.path, r.line_no): r.item_id for r in lands.number_notice_items(spark, folder).collect()}
+    assert got == want
+
+
 PAYMENT_KINDS = ["long", "text", "money", "text", "money", "ts", "text", "text", "text"]
 
 
