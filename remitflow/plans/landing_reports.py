@@ -171,6 +171,8 @@ def archive_messages(spark: SparkSession, tables_dir: str, run_ts: datetime = AR
     new archive version partitioned by archive date.  Input files are never touched."""
     m = messages.with_register_date(inbox_messages(spark, tables_dir))
     arch = archive.archive_messages(m, run_ts)
+    # Contiguous (archive_date, path) ranges per task keep about one file per date.
+    arch = arch.repartitionByRange("archive_date", "path")
     path = write_version(arch, work_folder(spark, "archive") + "/messages", partition_by="archive_date")
     return spark.read.parquet(path).select("path", "kind", "archived_at", "archive_date")
 

@@ -217,7 +217,9 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     archive = msgs.join(outcomes.select("path", "outcome", "archive_date"), "path").select(
         "path", "kind", "outcome", stamp.alias("archived_at"), "archive_date", "encoding", "text"
     )
-    archive.write.partitionBy("archive_date").parquet(f"{out}/archive")
+    # Contiguous (archive_date, path) ranges per task: about one file per date
+    # instead of one per date and task, and a large date still spans tasks.
+    archive.repartitionByRange("archive_date", "path").write.partitionBy("archive_date").parquet(f"{out}/archive")
     return {
         "file_outcomes": outcomes,
         "pay_ledger": new_pay,
