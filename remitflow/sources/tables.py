@@ -55,19 +55,6 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/remitflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the configured checkpoint folder the SparkContext's checkpoint folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    sc.setCheckpointDir(conf_dir)
-    return sc.getCheckpointDir()
-
-
 def write_version(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new Parquet version at ``path`` (never a path a plan reads)."""
     w = df.write.mode("errorifexists")
