@@ -146,6 +146,25 @@ def open_bills_without_payment(spark: SparkSession, tables_dir: str) -> DataFram
     return open_bills.join(pay, "order_id", "left_anti").select("bill_no", "order_id", "status")
 
 
+def notice_register_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notice of a registered payment: days from the payment to the register that carried it.
+
+    One row per notice whose txn_id is in the payments ledger: notice_id,
+    txn_id, the notice's payment_ts, the payment's register_date and lag_days
+    (register date minus payment date; null when either is missing).  A
+    growing lag means the provider delivers its registers later.
+    """
+    notices = read_table(spark, tables_dir, "notice_ledger").where(F.col("txn_id").isNotNull())
+    pay = read_table(spark, tables_dir, "pay_ledger").select("txn_id", "register_date")
+    return notices.join(pay, "txn_id").select(
+        "notice_id",
+        "txn_id",
+        "payment_ts",
+        "register_date",
+        F.datediff(F.col("register_date"), F.to_date("payment_ts")).cast("bigint").alias("lag_days"),
+    )
+
+
 def payment_notice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register payments against notices by transaction: missing, extra or differing amounts.
 
@@ -643,3 +662,9 @@ WHERE coalesce(b.is_internet, false) AND NOT coalesce(b.is_paid, true) AND b.ine
   AND b.order_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM pay_ledger p WHERE p.order_id = b.order_id)
 """
+
+NOTICE_REGISTER_LAG_SQL = """
+SELECT n.notice_id, n.txn_id, n.payment_ts, p.register_date,
+       CAST(p.register_date - CAST(n.payment_ts AS DATE) AS BIGINT) AS lag_days
+FROM notice_ledger n JOIN pay_ledger p ON p.txn_id = n.txn_id
+"""
