@@ -51,6 +51,7 @@ def test_payments_round_trip_with_fraction_and_separator(spark, scratch_dir):
 def test_a_line_that_does_not_fit_is_reported(spark, scratch_dir):
     df = spark.createDataFrame(ITEMS[:2], schemas.RECEIPT_ITEMS)
     path = write_staged(df, scratch_dir, "receipt_items")
+    # A deliberately corrupted line, made up for the test: txn_id is not a number.
     with open(os.path.join(path, "part-extra.txt"), "w", encoding="utf-8") as fh:
         fh.write("9^not-a-number^x^1^1\n")
     rows, corrupt = read_staged(spark, scratch_dir, "receipt_items", os.path.join(scratch_dir, "parsed"))
