@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm.batches import pieces, saved, texts_of
@@ -307,17 +307,14 @@ def _linked_sets(spark: SparkSession, sets: DataFrame, buckets: int) -> DataFram
     )
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row.
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
-    Two documents link when SIMILAR_PERCENT or more of their distinct shingles are
-    common to both; component_id is the smallest doc_id that links lead to.  A text
-    of fewer words than a shingle is one shingle; a null, empty or blank text has
-    none and links with nothing.  Repeated rows link with each other.  A row without
-    a doc_id links like others, but gives no component its id.
-    """
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """row_key, doc_id, n_shingles, root (of the row's component) and component_id of every row."""
     spark = documents.sparkSession
-    docs = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = documents.select(_row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     buckets = 1 + size // BUCKET_BYTES
     counted = saved(
@@ -345,12 +342,50 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .select("row_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     )
     named = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    linked = members.join(named, "root").select("row_key", "component_id").distinct()
+    linked = members.join(named, "root").select("row_key", "root", "component_id").distinct()
     return (
         docs.select("row_key", "doc_id")
         .join(counted.select("row_key", "n_shingles").distinct(), "row_key")
         .join(linked, "row_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select(
+            "row_key",
+            "doc_id",
+            "n_shingles",
+            F.coalesce("root", "row_key").alias("root"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+        )
+    )
+
+
+def group_near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    Two documents link when SIMILAR_PERCENT or more of their distinct shingles are
+    common to both; component_id is the smallest doc_id that links lead to.  A text
+    of fewer words than a shingle is one shingle; a null, empty or blank text has
+    none and links with nothing.  Repeated rows link with each other.  A row without
+    a doc_id links like others, but gives no component its id.
+    """
+    return _grouped(documents).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with only the smallest doc_id of each group of near duplicates.
+
+    Texts without words are in no group and stay.  Rows that agree in doc_id and
+    text stay once.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = saved(
+        documents.sparkSession,
+        _grouped(documents).groupBy("root").agg(F.min_by("row_key", order).alias("kept_key")).select("kept_key"),
+        "kept-documents",
+    )
+    return (
+        documents.withColumn("kept_key", _row_key())
+        .join(kept, "kept_key", "left_semi")
+        .dropDuplicates(["kept_key"])
+        .select(*documents.columns)
     )
 
 
