@@ -26,6 +26,10 @@ SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 #: Share of a language's trusted documents that the threshold keeps.
 TRUSTED_QUANTILE = 0.998
+#: One in this many trusted documents sets the thresholds instead of training the model.
+HELD_OUT_ONE_IN = 5
+#: The least threshold, in standard deviations above the mean, for languages with few trusted documents.
+LEAST_DEVIATIONS = 3.0
 #: Characters of average trusted text that every document is scored with, so that
 #: a short text needs strong evidence to be rejected.
 PRIOR_CHARS = 50
@@ -155,25 +159,31 @@ def judge_quality(
 ) -> DataFrame:
     """``carry`` columns, bits_per_char, its limit for the language, and accepted.
 
-    ``labels`` names the trusted documents (quality 1); the model counts all their
-    text.  bits_per_char is the base-2 logarithm of the perplexity.  The limit is
-    the ``quantile`` of the language's trusted documents.  A language (or the null
+    ``labels`` names the trusted documents (quality 1); the model counts the whole
+    text of most of them.  bits_per_char is the base-2 logarithm of the perplexity.
+    The limit is the ``quantile`` of the language's trusted documents that the model
+    has not seen, so that unseen text is judged by unseen text.  A language (or the null
     language) without trusted documents has a null limit and is accepted, as is
     every document when nothing is trusted.  Null and empty texts score as average
     trusted text.  Repeated rows are judged each.
     """
     spark = documents.sparkSession
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    model = spark.sparkContext.broadcast(
-        train(spark, documents.select("doc_id", "text").join(good, "doc_id", "left_semi"))
-    )
+    sets_limit = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_ONE_IN)) == 0
+    trusted = documents.select("doc_id", "text").join(good.where(~sets_limit), "doc_id", "left_semi")
+    model = spark.sparkContext.broadcast(train(spark, trusted))
     scored = saved(spark, with_bits(documents, model, ("doc_id", "lang")), "text-bits")
     # Saved, so that Spark sees how small the limits are and joins them without moving any text.
     limits = saved(
         spark,
-        scored.join(good, "doc_id", "left_semi")
+        scored.join(good.where(sets_limit), "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("limit_lang"))
-        .agg(F.percentile_approx("bits_per_char", quantile, 10_000).alias("max_bits")),
+        .agg(
+            F.greatest(
+                F.percentile_approx("bits_per_char", quantile, 10_000),
+                F.avg("bits_per_char") + LEAST_DEVIATIONS * F.stddev_samp("bits_per_char"),
+            ).alias("max_bits")
+        ),
         "language-limits",
     )
     if not set(carry) <= {"doc_id", "lang"}:
