@@ -13,6 +13,7 @@ Three steps leave ever fewer documents to compare.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ SIMILAR_PERCENT = 75
 #: Bytes of text whose shingles one bucket takes on average, and documents compared in one task.
 BUCKET_BYTES = 16 << 20
 BLOCK_DOCS = 16_384
+#: Above the class of any size; a group's number ends in its documents' class.
+SIZE_CLASSES = 128
 
 _ODD = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64
@@ -156,16 +159,25 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _deal_sets(buckets: int):
-    """Like _deal_texts for known sets; a document's group goes along as ``own`` in every bucket's docs."""
+    """Like _deal_texts for known sets.
+
+    Documents with a group go as three numbers: key, group, and how much the buckets
+    must report of another group together before that group is opened.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
             owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
             docs = batch.column("set_key").to_numpy()
-            if "group" in batch.schema.names:
-                docs = np.stack([docs, batch.column("group").to_numpy()], axis=1).ravel()
-                owner = owner * 2
+            if "group" in batch.schema.names and len(sets):
+                bucket = (np.concatenate(sets) >> np.uint64(32)) % np.uint64(buckets)
+                cell, n = np.unique(owner * buckets + bucket.astype(np.int64), return_counts=True)
+                # What a group can still share in buckets that do not report it.
+                unseen = np.bincount(cell // buckets, _needed(n) - 1, len(sets))
+                least = _needed(np.array([len(s) for s in sets])) - unseen.astype(np.int64)
+                docs = np.stack([docs, batch.column("group").to_numpy(), least], axis=1).ravel()
+                owner = owner * 3
             if len(sets):
                 yield _deal(docs, np.concatenate(sets), owner, buckets)
 
@@ -188,14 +200,20 @@ def _find_leaders(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"set_key": pairs[0], "group": pairs[1], "n": n})
 
 
+def _size_class(size: Column) -> Column:
+    """Documents that link differ by one class at most."""
+    return F.floor(F.log(size.cast("double")) / math.log(100 / SIMILAR_PERCENT) + 1e-9)
+
+
 def _bound_overlaps(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Documents and the other groups whose union has enough of their shingles in this bucket.
+    """What documents share here with the union of other groups, where it is enough.
 
-    If a document shares the needed part of all its shingles with a group, it does so
-    in at least one bucket.
+    A document that shares the needed part of all its shingles with a group does so
+    in at least one bucket; buckets below that part stay silent and count for the
+    most they may have had.  Groups of other sizes are left out.
     """
-    both, sizes, owner = _owners(bucket)
-    docs, groups, sizes, owner = both[::2], both[1::2], sizes[::2], owner // 2
+    values, sizes, owner = _owners(bucket)
+    docs, groups, least, sizes, owner = values[::3], values[1::3], values[2::3], sizes[::3], owner // 3
     _, token = np.unique(_joined(bucket["tokens"], np.uint32), return_inverse=True)
     names, group = np.unique(groups, return_inverse=True)
     cells = np.unique(token * len(names) + group[owner])  # the matrix: shingles and groups that have them
@@ -214,11 +232,13 @@ def _bound_overlaps(bucket: pd.DataFrame) -> pd.DataFrame:
         at = np.repeat(first[token[mine]] - (np.cumsum(times) - times), times) + np.arange(times.sum())
         pair, n = np.unique(np.repeat(owner[mine], times) * len(names) + cells[at] % len(names), return_counts=True)
         doc, other = np.divmod(pair, len(names))
-        enough = (n >= _needed(sizes[doc])) & (other != group[doc])
-        found.append(np.stack([docs[doc[enough]], names[other[enough]]]))
+        near = np.abs(names[other] % SIZE_CLASSES - groups[doc] % SIZE_CLASSES) <= 1
+        enough = (n >= _needed(sizes[doc])) & (other != group[doc]) & near
+        doc, other, n = doc[enough], other[enough], n[enough]
+        found.append(np.stack([docs[doc], names[other], n - _needed(sizes[doc]) + 1, least[doc]]))
         start = stop
-    doc, other = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    return pd.DataFrame({"set_key": doc, "group": other})
+    found = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+    return pd.DataFrame(dict(zip(("set_key", "group", "more", "least"), found, strict=True)))
 
 
 def _link(block: pd.DataFrame) -> pd.DataFrame:
@@ -284,13 +304,18 @@ def _linked_sets(spark: SparkSession, sets: DataFrame, buckets: int) -> DataFram
     """Links (a, b) that connect all similar sets among ``sets`` (set_key, shingles)."""
     leaders = sets.mapInArrow(_deal_sets(buckets), _DEALT).groupBy("bucket").applyInPandas(_find_leaders, "set_key long, group long, n long")
     best = leaders.groupBy("set_key", "group").agg(F.sum("n").alias("n")).groupBy("set_key").agg(F.max_by("group", F.struct("n", "group")).alias("group"))
-    grouped = saved(spark, sets.join(best, "set_key"), "grouped-sets")
+    size = F.octet_length("shingles") / 8
+    group = F.shiftright("group", 7) * SIZE_CLASSES + _size_class(size)
+    grouped = saved(spark, sets.join(best, "set_key").withColumn("group", group.cast("long")), "grouped-sets")
     opened = (
         grouped.select("set_key", "shingles", "group")
         .mapInArrow(_deal_sets(buckets), _DEALT)
         .groupBy("bucket")
-        .applyInPandas(_bound_overlaps, "set_key long, group long")
-        .distinct()
+        .applyInPandas(_bound_overlaps, "set_key long, group long, more long, least long")
+        .groupBy("set_key", "group")
+        .agg(F.sum("more").alias("more"), F.first("least").alias("least"))
+        .where("more >= least")
+        .select("set_key", "group")
     )
     places = saved(spark, grouped.select("set_key", "group").unionByName(opened), "opened-groups")
     # Every two documents of a group meet in the task of their two blocks.
