@@ -94,16 +94,14 @@ def number_notice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_kinds(landing_files: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Every landing file with a monitoring kind: empty, legacy, attachment or its message kind."""
-    scanned = landing.scan_landing(landing_files, config).select("path").withColumn("_scanned", F.lit(True))
-    lf = landing_files.join(scanned, "path", "left")
     _encoding, text = decode_auto(F.col("content"))
     kind = (
         F.when(F.col("length") == 0, F.lit("empty"))
         .when(F.col("path").startswith(config.legacy_prefix), F.lit("legacy"))
-        .when(F.col("_scanned").isNull(), F.lit("attachment"))
+        .when(~F.coalesce(landing.is_scanned(config), F.lit(False)), F.lit("attachment"))
         .otherwise(messages.kind_of(text, config))
     )
-    return lf.withColumn("kind", kind).drop("_scanned")
+    return landing_files.withColumn("kind", kind)
 
 
 def landing_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

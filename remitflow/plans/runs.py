@@ -32,6 +32,10 @@ from remitflow.sources import landing
 from remitflow.sources.tables import conform, materialize, read_tables, work_folder
 
 RUN_TABLES = ("landing_files", "pay_ledger", "refund_ledger", "notice_ledger", "receipt_items", "shop_bills", "web_orders")
+# The order in which files load: daily runs take a day's files by path, streams
+# take every file as it arrived, so that batch boundaries change nothing.
+DAILY_ORDER = ("run", "path")
+ARRIVAL_ORDER = ("modified_at", "path")
 PAYMENT_KEYS = ("txn_id", "order_id")
 # One row per scanned inbox file in a run's outcome report.
 OUTCOME_SCHEMA = T.StructType(
@@ -47,37 +51,37 @@ REFUND_KEYS = ("txn_id",)
 
 
 def prepare_messages(landing_files: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Scanned inbox files, decoded and classified, with register date and run date."""
+    """Scanned inbox files, decoded and classified, with register date and run date, without their bytes."""
     m = msg_ops.classify_messages(landing.decode_messages(landing.scan_landing(landing_files, config)), config)
+    m = m.drop("content")
     return msg_ops.with_register_date(m).withColumn("run", F.to_date("modified_at"))
 
 
 def _with_run(rows: DataFrame, msgs: DataFrame) -> DataFrame:
-    return rows.join(msgs.select("path", "run"), "path")
+    return rows.join(msgs.select("path", "run", "modified_at"), "path")
 
 
-def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True, out=None) -> DataFrame:
+def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True, out=None, order=DAILY_ORDER) -> DataFrame:
     """Checked payment rows; with ``out`` the parsed rows are saved once before the checks read them."""
     rows = _with_run(registers.parse_payment_registers(msgs, config), msgs)
     if out:
         rows = materialize(spark, rows, out, "payment_rows")
-    return ledger_ops.check_files(spark, rows, pay_ledger, PAYMENT_KEYS, stop_on_error)
+    return ledger_ops.check_files(spark, rows, pay_ledger, PAYMENT_KEYS, stop_on_error, order)
 
 
-def check_refunds(spark, msgs, refund_ledger, stop_on_error=True, out=None) -> DataFrame:
+def check_refunds(spark, msgs, refund_ledger, stop_on_error=True, out=None, order=DAILY_ORDER) -> DataFrame:
     """Checked refund rows; with ``out`` the parsed rows are saved once before the checks read them."""
     rows = _with_run(registers.parse_refund_registers(msgs), msgs)
     if out:
         rows = materialize(spark, rows, out, "refund_rows")
-    return ledger_ops.check_files(spark, rows, refund_ledger, REFUND_KEYS, stop_on_error)
+    return ledger_ops.check_files(spark, rows, refund_ledger, REFUND_KEYS, stop_on_error, order)
 
 
 def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=None, out=None,
-                          by_run: bool = False) -> tuple[DataFrame, DataFrame]:
+                          order=("path",)) -> tuple[DataFrame, DataFrame]:
     """(checked notices, item lines): one outcome per notice file.
 
-    Files are taken in path order, or with ``by_run`` in (run, path) order, so
-    that each daily run sees the notices the earlier runs loaded.  With
+    Files are taken in the ``order`` of these columns.  With
     ``spark`` and ``out`` the parsed notices are saved once, since the checks
     read them three times (keys against the ledger, owners, outcomes).
     """
@@ -85,8 +89,7 @@ def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=Non
     if items is None:
         items = notice_ops.notice_item_lines(notice_msgs)
     parsed = notice_ops.parse_notices(notice_msgs, items, item_errors=True)
-    order = F.struct("run", "path") if by_run else F.col("path")
-    parsed = parsed.join(notice_msgs.select("path", "run", order.alias("order")), "path")
+    parsed = parsed.join(notice_msgs.select("path", "run", "modified_at", F.struct(*order).alias("order")), "path")
     if out:
         parsed = materialize(spark, parsed, out, "notice_rows")
     return ledger_ops.check_notices(parsed, notice_ledger, web_orders).drop("order"), items
@@ -98,8 +101,12 @@ def accepted_rows(checked: DataFrame, schema) -> DataFrame:
 
 def accepted_items(items: DataFrame, checked_notices: DataFrame, receipt_items: DataFrame,
                    order=("path",)) -> DataFrame:
-    """Items of accepted notices with ids continuing the ledger's largest id, in ``order`` of their files."""
-    acc = checked_notices.where(F.col("outcome") == "accepted").select("path", "run")
+    """Items of accepted notices with ids continuing the ledger's largest id, in ``order`` of their files.
+
+    Items without a transaction cannot enter the ledger; ``notice_rejects`` lists them.
+    """
+    acc = checked_notices.where(F.col("outcome") == "accepted").select("path", "run", "modified_at")
+    items = items.where(F.col("txn_id").isNotNull())
     start = receipt_items.agg(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
     return notice_ops.number_items(items.join(acc, "path"), start, order=tuple(order))
 
@@ -111,21 +118,34 @@ def register_rejects(checked: DataFrame, kind: str) -> DataFrame:
 
 
 def notice_rejects(checked: DataFrame, items: DataFrame) -> DataFrame:
-    """One reject per rejected notice file (no line number) and one per item line of it."""
+    """One reject per rejected notice file (no line number) and one per item line of it.
+
+    Items without a transaction are rejected from accepted notices too ('null_key').
+    """
     bad = checked.where(F.col("outcome") != "accepted").select("path", F.col("outcome").alias("reason"))
     files = bad.select(F.lit("notice").alias("kind"), "path", F.lit(None).cast("int").alias("line_no"), "reason")
     lines = items.join(bad, "path").select(F.lit("notice").alias("kind"), "path", "line_no", "reason")
-    return files.unionByName(lines)
+    accepted = checked.where(F.col("outcome") == "accepted").select("path")
+    unbound = items.where(F.col("txn_id").isNull()).join(accepted, "path", "left_semi")
+    return files.unionByName(lines).unionByName(
+        unbound.select(F.lit("notice").alias("kind"), "path", "line_no", F.lit("null_key").alias("reason"))
+    )
 
 
-def batch_reports(bills: DataFrame, payments: DataFrame, batch: DataFrame, legacy: bool = False) -> dict[str, DataFrame]:
+def batch_reports(bills: DataFrame, payments: DataFrame, batch: DataFrame, legacy: bool = False,
+                  paid_in: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three batch reports per run: bills and payments of the orders the batch
-    mentions (first-hash rule) and their pairs; bills as they stand before linking."""
+    mentions (first-hash rule) and their pairs; bills as they stand before linking.
+
+    ``paid_in`` names the run that loaded a payment; earlier runs' reports leave it out."""
     ids = batch.select("run", first_hash_order_id(F.col("order_uid"), legacy=legacy).alias("order_id")).where(
         F.col("order_id").isNotNull()
     ).distinct()
     b = bills.join(ids, "order_id").select("run", "order_id", "is_internet", "is_paid", "inet_amount")
-    p = payments.join(ids, "order_id").select("run", *[f.name for f in schemas.PAYMENTS.fields])
+    p = payments.join(ids, "order_id")
+    if paid_in is not None:
+        p = p.join(paid_in, "txn_id", "left").where(F.col("paid_in").isNull() | (F.col("paid_in") <= F.col("run")))
+    p = p.select("run", *[f.name for f in schemas.PAYMENTS.fields])
     pairs = b.join(p.select("run", "order_id"), ["run", "order_id"]).select(
         "run",
         F.col("order_id").alias("bill_order_id"),
@@ -171,27 +191,29 @@ def file_outcomes(msgs: DataFrame, pay_checked: DataFrame, ref_checked: DataFram
     )
 
 
-def daily_checks(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT, stop_on_error: bool = True):
+def daily_checks(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT, stop_on_error: bool = True,
+                 order=DAILY_ORDER):
     """Prepared messages and the checked rows of every message kind, each written under ``out``."""
     msgs = materialize(spark, prepare_messages(t["landing_files"], config), out, "messages")
     pay = materialize(
-        spark, check_payments(spark, msgs, t["pay_ledger"], config, stop_on_error, out), out, "payment_checks"
+        spark, check_payments(spark, msgs, t["pay_ledger"], config, stop_on_error, out, order), out, "payment_checks"
     )
-    ref = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], stop_on_error, out), out, "refund_checks")
+    ref = materialize(spark, check_refunds(spark, msgs, t["refund_ledger"], stop_on_error, out, order), out, "refund_checks")
     items = materialize(spark, notice_ops.notice_item_lines(msgs.where(F.col("kind") == "notice")), out, "notice_items")
-    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out, by_run=True)
+    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out, order)
     notices = materialize(spark, notices, out, "notice_checks")
     return msgs, pay, ref, notices, items
 
 
 def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT, stop_on_error: bool = True,
-              run_ts: datetime | None = None) -> dict[str, DataFrame]:
+              run_ts: datetime | None = None, order=DAILY_ORDER) -> dict[str, DataFrame]:
     """The daily run over ``t`` (tables by name); writes every output under ``out``."""
-    msgs, pay, ref, notices, items = daily_checks(spark, t, out, config, stop_on_error)
+    msgs, pay, ref, notices, items = daily_checks(spark, t, out, config, stop_on_error, order)
     new_pay = materialize(spark, accepted_rows(pay, schemas.PAYMENTS), out, "appended/pay_ledger")
+    paid_in = pay.where(F.col("outcome") == "accepted").select("txn_id", F.col("run").alias("paid_in"))
     new_ref = materialize(spark, accepted_rows(ref, schemas.REFUNDS), out, "appended/refund_ledger")
     new_notices = materialize(spark, accepted_rows(notices, schemas.NOTICES), out, "appended/notice_ledger")
-    new_items = accepted_items(items, notices, t["receipt_items"], order=("run", "path"))
+    new_items = accepted_items(items, notices, t["receipt_items"], order)
     new_items = materialize(spark, conform(new_items, schemas.RECEIPT_ITEMS), out, "appended/receipt_items")
     rejects = register_rejects(pay, "payments").unionByName(register_rejects(ref, "refunds")).unionByName(
         notice_rejects(notices, items)
@@ -202,7 +224,7 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     batch = pay.where(F.col("outcome") == "accepted").select("run", "order_uid")
     # The reports carry their run as a column; one folder per run would only
     # multiply small files.
-    for name, df in batch_reports(t["shop_bills"], payments, batch).items():
+    for name, df in batch_reports(t["shop_bills"], payments, batch, paid_in=paid_in).items():
         df.write.parquet(f"{out}/reports/{name}")
 
     linked = reconcile.link_payments(t["shop_bills"], payments, config)
@@ -284,7 +306,8 @@ def append_refunds_checked(spark: SparkSession, tables_dir: str, out_dir: str |
     return c.select("path", "line_no", "txn_id", "outcome")
 
 
-def load_notice_batch(spark: SparkSession, msgs: DataFrame, t: dict, out: str, with_bills: bool = False):
+def load_notice_batch(spark: SparkSession, msgs: DataFrame, t: dict, out: str, with_bills: bool = False,
+                      order=("path",)):
     """Check and append the notice messages ``msgs`` against the tables ``t``; write outputs under ``out``.
 
     Returns (checked notices, appended items, appended notices).  A notice and its
@@ -292,10 +315,10 @@ def load_notice_batch(spark: SparkSession, msgs: DataFrame, t: dict, out: str, w
     """
     msgs = materialize(spark, msgs.where(F.col("kind") == "notice"), out, "messages")
     items = materialize(spark, notice_ops.notice_item_lines(msgs), out, "notice_items")
-    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out)
+    notices, _ = check_notice_messages(msgs, t["notice_ledger"], t["web_orders"], items, spark, out, order)
     notices = materialize(spark, notices, out, "notice_checks")
     new_notices = materialize(spark, accepted_rows(notices, schemas.NOTICES), out, "appended/notice_ledger")
-    new_items = accepted_items(items, notices, t["receipt_items"])
+    new_items = accepted_items(items, notices, t["receipt_items"], order)
     new_items = materialize(spark, conform(new_items, schemas.RECEIPT_ITEMS), out, "appended/receipt_items")
     materialize(spark, notice_rejects(notices, items), out, "rejects")
     if with_bills:
@@ -314,14 +337,10 @@ def _notice_run(spark, tables_dir, out, with_bills: bool):
 def append_notices_checked(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checked append of notices with their items; one outcome row per notice file."""
     out = out_dir or work_folder(spark, "append-notices")
-    notices, new_items, _new, _t = _notice_run(spark, tables_dir, out, with_bills=False)
-    counts = new_items.groupBy("path").agg(F.count(F.lit(1)).alias("items")) if "path" in new_items.columns else None
-    per_file = notices.select("path", "notice_id", "outcome")
-    if counts is None:
-        counts = spark.read.parquet(f"{out}/notice_items").join(
-            notices.where(F.col("outcome") == "accepted").select("path"), "path", "left_semi"
-        ).groupBy("path").agg(F.count(F.lit(1)).alias("items"))
-    return per_file.join(counts, "path", "left").select(
+    notices, _items, _new, _t = _notice_run(spark, tables_dir, out, with_bills=False)
+    lines = spark.read.parquet(f"{out}/notice_items").where(F.col("txn_id").isNotNull())
+    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("items"))
+    return notices.select("path", "notice_id", "outcome").join(counts, "path", "left").select(
         "path",
         "notice_id",
         "outcome",
@@ -343,7 +362,7 @@ def legacy_register_backfill(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or work_folder(spark, "legacy-backfill")
     t = read_tables(spark, tables_dir, "landing_files", "pay_ledger", "shop_bills")
     msgs = landing.decode_legacy(landing.scan_landing(t["landing_files"], config, prefix=config.legacy_prefix))
-    msgs = msgs.withColumn("run", F.lit(0)).withColumn(
+    msgs = msgs.drop("content").withColumn("run", F.lit(0)).withColumn(
         "register_date", msg_ops.register_date(F.col("text"), (msg_ops.PAYMENT_DATE_LABEL,))
     )
     msgs = materialize(spark, msgs, out, "messages")

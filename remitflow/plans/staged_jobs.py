@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitflow.sources.staged import SEPARATORS, read_staged, write_staged
@@ -15,13 +16,13 @@ _RESULT = T.StructType([T.StructField("table_name", T.StringType()), T.StructFie
 def export_staged(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each ledger of ``tables`` as a staged folder under ``folder``; rows written per ledger.
 
-    The counts are read back from the written files, so they report what
-    landed on storage, not what was planned.
+    Rows are counted as they are written; a name with a line break is one row.
     """
     counts = []
     for name in STAGED_TABLES:
-        path = write_staged(tables[name], folder, name)
-        counts.append((name, spark.read.text(path).count()))
+        written = Observation(f"staged {name}")
+        write_staged(tables[name].observe(written, F.count(F.lit(1)).alias("rows")), folder, name)
+        counts.append((name, written.get["rows"]))
     return spark.createDataFrame(counts, _RESULT)
 
 

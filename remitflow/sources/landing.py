@@ -8,7 +8,7 @@ below is a projection (no shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.config import DEFAULT, Config
@@ -53,6 +53,16 @@ def glob_to_regex(glob: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def is_scanned(config: Config = DEFAULT, prefix: str | None = None) -> Column:
+    """Whether a landing file lies under the folder, has a matching name and is not empty."""
+    prefix = config.inbox_prefix if prefix is None else prefix
+    return (
+        F.col("path").startswith(prefix)
+        & file_name(F.col("path")).rlike(glob_to_regex(config.name_glob))
+        & (F.col("length") > 0)
+    )
+
+
 def scan_landing(landing: DataFrame, config: Config = DEFAULT, prefix: str | None = None) -> DataFrame:
     """Inbox files a run reads: under the folder, name matching the glob, non-empty.
 
@@ -60,12 +70,7 @@ def scan_landing(landing: DataFrame, config: Config = DEFAULT, prefix: str | Non
     filters are plain column predicates, so a Parquet landing table prunes them
     at the scan.
     """
-    prefix = config.inbox_prefix if prefix is None else prefix
-    return landing.where(
-        F.col("path").startswith(prefix)
-        & file_name(F.col("path")).rlike(glob_to_regex(config.name_glob))
-        & (F.col("length") > 0)
-    )
+    return landing.where(is_scanned(config, prefix))
 
 
 def decode_messages(files: DataFrame) -> DataFrame:
