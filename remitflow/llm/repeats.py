@@ -89,13 +89,15 @@ def _deal_anchors(buckets: int):
 
 
 def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Per document, the places of its anchors that occur in other places too."""
+    """Per document, the places of its anchors that other documents have too."""
     docs, sizes = (np.frombuffer(b"".join(bucket[c]), t) for c, t in (("docs", np.int64), ("sizes", np.int32)))
     anchor, places = (np.frombuffer(b"".join(bucket[c]), np.uint32) for c in ("anchors", "places"))
     order = np.argsort(anchor, kind="stable")
-    same = anchor[order[1:]] == anchor[order[:-1]]
+    opens = np.append(True, anchor[order[1:]] != anchor[order[:-1]])[: len(anchor)]
+    owner, first = np.repeat(docs, sizes)[order], np.flatnonzero(opens)
+    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(anchor) else opens
     shared = np.zeros(len(anchor), bool)
-    shared[order] = np.append(same, False) | np.append(False, same)
+    shared[order] = several[np.cumsum(opens) - 1]
     kept = np.append(0, np.cumsum(shared))
     ends = np.cumsum(sizes)
     counts = kept[ends] - kept[ends - sizes]
