@@ -120,14 +120,16 @@ def train(spark: SparkSession, trusted: DataFrame) -> tuple[np.ndarray, float]:
         "context", (F.col("spare") / F.col("total")).alias("spare"),
     )
     rows = shares.toPandas()
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
+    chance = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
     for size in range(1, ORDER + 1):
         part = rows[rows["size"] == size]
-        share, spare = np.zeros(SYMBOLS**size), np.ones(SYMBOLS ** (size - 1))
+        share, spare = np.zeros(SYMBOLS**size, np.float32), np.ones(SYMBOLS ** (size - 1), np.float32)
         share[part["gram"]], spare[part["context"]] = part["share"], part["spare"]
-        shorter = np.tile(chance, (SYMBOLS if size > 1 else 1, 1))
-        chance = share.reshape(-1, SYMBOLS) + spare[:, None] * shorter
-    bits = -np.log2(chance).astype(np.float16).ravel()
+        share = share.reshape(-1, len(chance), SYMBOLS)
+        for one, rest in zip(share, spare.reshape(-1, len(chance), 1), strict=True):  # keeps copies small
+            one += rest * chance
+        chance = share.reshape(-1, SYMBOLS)
+    bits = np.negative(np.log2(chance, out=chance), out=chance).astype(np.float16).ravel()
     whole = rows[rows["size"] == ORDER]
     usual = np.average(bits[whole["gram"]].astype(float), weights=whole["n"]) if len(whole) else SYMBOL_BITS
     return bits, float(usual)
