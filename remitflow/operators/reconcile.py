@@ -86,6 +86,20 @@ def link_payments(bills: DataFrame, payments: DataFrame, config: Config = DEFAUL
     return linked.unionByName(rest.select(*BILL_COLUMNS))
 
 
+def amounts_as_of_run(bills: DataFrame, payments: DataFrame) -> DataFrame:
+    """``bills`` with the amounts that linking in runs before their ``run`` gave them.
+
+    ``payments`` carry ``paid_in``, the run that links them.
+    """
+    linked = payments.select("order_id", F.col("net_amount").alias("_net"), F.col("paid_in").alias("_linked_in"))
+    done = _eligible_for_link() & (F.col("_linked_in") < F.col("run"))
+    return (
+        bills.join(linked, "order_id", "left")
+        .withColumn("inet_amount", F.when(done, F.col("_net")).otherwise(F.col("inet_amount")).cast(schemas.MONEY))
+        .drop("_net", "_linked_in")
+    )
+
+
 def unambiguous_web_orders(web_orders: DataFrame) -> DataFrame:
     """Order numbers with exactly one web order row, and that row's bill."""
     return (

@@ -15,9 +15,10 @@ lets a lost executor recompute only the current stage.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,18 +134,25 @@ def notice_rejects(checked: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def batch_reports(bills: DataFrame, payments: DataFrame, batch: DataFrame, legacy: bool = False,
-                  paid_in: DataFrame | None = None) -> dict[str, DataFrame]:
+                  paid_in: DataFrame | None = None, first_run: date | None = None) -> dict[str, DataFrame]:
     """The three batch reports per run: bills and payments of the orders the batch
-    mentions (first-hash rule) and their pairs; bills as they stand before linking.
+    mentions (first-hash rule) and their pairs; bills as they stand before the run links.
 
-    ``paid_in`` names the run that loaded a payment; earlier runs' reports leave it out."""
+    ``paid_in`` names the run that loaded a payment: earlier runs' reports leave it out,
+    and later ones show its bill as linked.  Payments that were in the ledger before all
+    runs are linked by ``first_run``."""
     ids = batch.select("run", first_hash_order_id(F.col("order_uid"), legacy=legacy).alias("order_id")).where(
         F.col("order_id").isNotNull()
     ).distinct()
-    b = bills.join(ids, "order_id").select("run", "order_id", "is_internet", "is_paid", "inet_amount")
-    p = payments.join(ids, "order_id")
+    b = bills.join(ids, "order_id")
+    p = payments.join(ids.select("order_id").distinct(), "order_id", "left_semi")
     if paid_in is not None:
-        p = p.join(paid_in, "txn_id", "left").where(F.col("paid_in").isNull() | (F.col("paid_in") <= F.col("run")))
+        p = p.join(paid_in, "txn_id", "left").withColumn("paid_in", F.coalesce("paid_in", F.lit(first_run)))
+        b = reconcile.amounts_as_of_run(b, p)
+        p = p.join(ids, "order_id").where(F.col("paid_in") <= F.col("run"))
+    else:
+        p = p.join(ids, "order_id")
+    b = b.select("run", "order_id", "is_internet", "is_paid", "inet_amount")
     p = p.select("run", *[f.name for f in schemas.PAYMENTS.fields])
     pairs = b.join(p.select("run", "order_id"), ["run", "order_id"]).select(
         "run",
@@ -157,6 +165,12 @@ def batch_reports(bills: DataFrame, payments: DataFrame, batch: DataFrame, legac
     return {"bills_for_batch_orders": b, "payments_for_batch_orders": p, "reconcile_batch_orders": pairs}
 
 
+def _archive_date() -> Column:
+    """A register's own date where it has one, else the day the message arrived."""
+    is_register = F.col("kind").isin("payments", "refunds")
+    return F.coalesce(F.when(is_register, F.col("register_date")), F.to_date("modified_at"))
+
+
 def file_outcomes(msgs: DataFrame, pay_checked: DataFrame, ref_checked: DataFrame, notice_checked: DataFrame) -> DataFrame:
     """One row per scanned file: kind, outcome, rows loaded and archive date."""
 
@@ -181,13 +195,12 @@ def file_outcomes(msgs: DataFrame, pay_checked: DataFrame, ref_checked: DataFram
         .when(F.col("_na") == 1, F.lit("not_attempted"))
         .otherwise(F.lit("rejected"))
     )
-    is_reg = F.col("kind").isin("payments", "refunds")
     return res.select(
         "path",
         "kind",
         outcome.alias("outcome"),
         F.when(outcome == "loaded", F.col("_acc")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.when(is_reg, F.col("register_date")), F.to_date("modified_at")).alias("archive_date"),
+        _archive_date().alias("archive_date"),
     )
 
 
@@ -224,7 +237,8 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     batch = pay.where(F.col("outcome") == "accepted").select("run", "order_uid")
     # The reports carry their run as a column; one folder per run would only
     # multiply small files.
-    for name, df in batch_reports(t["shop_bills"], payments, batch, paid_in=paid_in).items():
+    first_run = msgs.agg(F.min("run")).first()[0]
+    for name, df in batch_reports(t["shop_bills"], payments, batch, paid_in=paid_in, first_run=first_run).items():
         df.write.parquet(f"{out}/reports/{name}")
 
     linked = reconcile.link_payments(t["shop_bills"], payments, config)
@@ -236,12 +250,12 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
 
     outcomes = materialize(spark, file_outcomes(msgs, pay, ref, notices), out, "file_outcomes")
     stamp = archive.wall_time(run_ts) if run_ts else F.col("modified_at")
-    archive = msgs.join(outcomes.select("path", "outcome", "archive_date"), "path").select(
-        "path", "kind", "outcome", stamp.alias("archived_at"), "archive_date", "encoding", "text"
+    archived = msgs.select(
+        "path", "kind", stamp.alias("archived_at"), _archive_date().alias("archive_date"), "encoding", "text"
     )
     # Contiguous (archive_date, path) ranges per task: about one file per date
     # instead of one per date and task, and a large date still spans tasks.
-    archive.repartitionByRange("archive_date", "path").write.partitionBy("archive_date").parquet(f"{out}/archive")
+    archived.repartitionByRange("archive_date", "path").write.partitionBy("archive_date").parquet(f"{out}/archive")
     return {
         "file_outcomes": outcomes,
         "pay_ledger": new_pay,
@@ -257,11 +271,31 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     }
 
 
-def daily_register_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The daily runs over the landing folder; one outcome row per scanned inbox file."""
+def with_earlier_runs(spark: SparkSession, t: dict, earlier: Sequence[str]) -> dict:
+    """Tables ``t`` as the daily runs with the output folders ``earlier``, oldest first, left them."""
+    if not earlier:
+        return t
+    t = dict(t)
+    for name in ("pay_ledger", "refund_ledger", "notice_ledger", "receipt_items"):
+        rows = spark.read.schema(schemas.TABLES[name]).parquet(*[f"{folder}/appended/{name}" for folder in earlier])
+        t[name] = t[name].unionByName(rows)
+    t["shop_bills"] = spark.read.schema(schemas.BILLS).parquet(f"{earlier[-1]}/shop_bills")
+    return t
+
+
+def daily_register_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       mail_folder: str | None = None, earlier: Sequence[str] = ()) -> DataFrame:
+    """The daily runs over the landing table; one outcome row per scanned inbox file.
+
+    With ``mail_folder`` the messages are that folder's files instead.  ``earlier``
+    names the output folders of previous calls, oldest first: their appended rows and
+    the last one's bills count as part of the tables.
+    """
     out = out_dir or work_folder(spark, "daily-run")
-    t = read_tables(spark, tables_dir, *RUN_TABLES)
-    return run_daily(spark, t, out)["file_outcomes"]
+    t = read_tables(spark, tables_dir, *[n for n in RUN_TABLES if n != "landing_files" or not mail_folder])
+    if mail_folder:
+        t["landing_files"] = landing.read_landing_folder(spark, mail_folder)
+    return run_daily(spark, with_earlier_runs(spark, t, earlier), out)["file_outcomes"]
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
