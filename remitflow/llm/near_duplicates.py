@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +69,14 @@ def _needed(size: np.ndarray) -> np.ndarray:
 _DEALT = "bucket int, part long, docs binary, sizes binary, tokens binary, common binary, own binary"
 
 
-def _deal(docs: np.ndarray, tokens: np.ndarray, owner: np.ndarray, buckets: int, common=(), own=()) -> pa.RecordBatch:
+def _deal(docs: np.ndarray, tokens: np.ndarray, owner: np.ndarray, buckets: int, part: int = 0, common=(), own=()) -> pa.RecordBatch:
     """Shingles of a few documents by bucket: one row a bucket, in the documents' order.
 
+    ``part`` numbers these documents, for putting their buckets' results together.
     ``common`` shingles go along without an owner; ``own`` is sent once, to any bucket.
     A bucket sees 32 bits of a hash besides its own number: a rare chance match only
     lets a document through to the exact comparison.
     """
-    part = int(_mixed(np.array([np.bitwise_xor.reduce(_mixed(docs.astype(np.uint64)))]))[0] >> np.uint64(1))
-
     def by_bucket(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
         order = np.argsort(bucket, kind="stable")
@@ -107,8 +108,11 @@ def _joined(values: pd.Series, kind: type) -> np.ndarray:
 
 def _deal_texts(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Numbered by place, as rows may repeat; mixing keeps numbers distinct and spreads them over buckets.
+        places = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for piece in pieces(batch, "text"):
+                part = int(_mixed(np.array([next(places)], np.uint64)).view(np.int64)[0])
                 sets = [shingles(t) for t in texts_of(piece.column("text"))]
                 size = np.array([len(s) for s in sets])
                 owner = np.repeat(np.arange(len(sets)), size)
@@ -117,7 +121,7 @@ def _deal_texts(buckets: int):
                 repeats = times[place] > 1
                 settled = np.bincount(owner[repeats], minlength=len(sets))
                 yield _deal(
-                    piece.column("row_key").to_numpy(), found[place[~repeats]], owner[~repeats], buckets,
+                    piece.column("row_key").to_numpy(), found[place[~repeats]], owner[~repeats], buckets, part,
                     common=found[times > 1], own=np.append(size, settled),
                 )
 

@@ -59,6 +59,15 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 9, 10]
 
 
+def test_near_duplicates_keep_rows_repeated_in_several_partitions(spark):
+    rows = [(1, STORY), (1, STORY), (2, "other words"), (2, "other words"), (3, None), (3, None), (3, None), (3, None)]
+    # Two rows a partition, so each holds one row twice.
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicates.group_near_duplicates(df).collect())
+    assert got == [(i, i) for i, _ in rows]
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each_group(df).collect()) == [1, 2, 3]
+
+
 def test_benchmark_passages(spark, docs):
     items = [("a", "w7 of the long story w8 of the long story w9 of the"), ("b", "TWO words"), ("c", ""), (None, "long story"), ("d", None)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
