@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,9 +46,7 @@ _BYTE_CHARS = {b: b for b in _PRINTABLE} | {
     b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)
 }
 
-PIECE_SCHEMA = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
@@ -186,14 +183,15 @@ class Shard:
                     size = SEQUENCE_TOKENS if left >= SEQUENCE_TOKENS else 1 << (left.bit_length() - 1)
                     left -= size
                 length = min(size - offset, len(ids) - start)
-                crc = zlib.crc32(ids[start : start + length].tobytes())
-                yield self.doc_ids[k], start, length, crc, len(ids), sequence, offset
+                yield self.doc_ids[k], start, length, ids[start : start + length].tobytes(), len(ids), sequence, offset
                 start, offset = start + length, offset + length
 
 
 def pack(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes: its sequence and its place there.
+    """The training sequences in pieces: each one's ids, document, sequence and place there.
 
+    ``ids`` holds little-endian unsigned 32-bit numbers; a sequence is its pieces'
+    ids in the order of ``offset``.
     Every sequence is full (SEQUENCE_TOKENS ids) or, for a shard's last ids, a
     power of two long, so none needs padding.  Each id of each row of
     ``documents`` is in exactly one piece; null and empty texts consist of the end
@@ -216,8 +214,14 @@ def pack(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         for doc_ids, ids in _shards(batches):
             rows = list(Shard(doc_ids, ids, *shared.value).pieces(sequence))
             sequence = rows[-1][5] + 1
-            names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
+            fields = [c.split() for c in PIECE_SCHEMA.split(", ")]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(c, pa.binary() if kind == "binary" else pa.int64())
+                    for c, (_, kind) in zip(zip(*rows, strict=True), fields, strict=True)
+                ],
+                [name for name, _ in fields],
+            )
 
     return docs.mapInArrow(run, PIECE_SCHEMA)
 
@@ -237,5 +241,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences."""
-    return pack(tables.read_table(spark, tables_dir, "documents"))
+    """Where each piece of all documents goes in the sequences, with a checksum of its ids."""
+    packed = pack(tables.read_table(spark, tables_dir, "documents"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

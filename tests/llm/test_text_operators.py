@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from remitflow.llm import boilerplate, decontaminate, licenses, near_duplicates, nearest, packing, quality, repeats, surrogates, toxicity
 from remitflow.llm.suffixes import suffix_array
 
@@ -102,9 +103,19 @@ def test_packing_is_gapless_and_whole(docs):
         if doc_id in (None, 8):
             continue
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
-        parts = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows if r.doc_id == doc_id)
-        assert sum(n for _, n, _, _ in parts) == len(ids)
-        assert all(zlib.crc32(ids[a : a + n].tobytes()) == crc and size == len(ids) for a, n, crc, size in parts)
+        parts = sorted((r.start, r.length, bytes(r.ids), r.doc_tokens) for r in rows if r.doc_id == doc_id)
+        assert b"".join(part for _, _, part, _ in parts) == ids.tobytes()
+        assert all(ids[a : a + n].tobytes() == part and size == len(ids) for a, n, part, size in parts)
+
+
+def test_pipeline_returns_ids_and_query_their_checksums(spark, sf_small):
+    few = spark.read.parquet(f"{sf_small}/documents.parquet")
+    packed = corpus_pipeline.pack_sequences(spark, few, sf_small).collect()
+    assert sum(len(r.ids) for r in packed) == 4 * sum(r.length for r in packed) > 0
+    checked = packing.packed_documents(spark, sf_small).collect()
+    key = ("doc_id", "start", "length")
+    want = sorted((*(r[c] for c in key), zlib.crc32(r.ids)) for r in packed)
+    assert sorted((*(r[c] for c in key), r.ids_crc32) for r in checked) == want
 
 
 def test_nearest_vectors(spark):
