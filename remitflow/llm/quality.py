@@ -1,26 +1,35 @@
 """Text quality by the perplexity of a language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model over runs of four
-symbols.  Characters fall into 64 symbols, so the model has at most 64^4 entries
-however much text it is trained on; that bounds what is sent to the tasks.
-Counts come from all trusted text and are joined with their contexts' totals in
-Spark.  A document is rejected when its perplexity exceeds what nearly all
-trusted documents of its language stay below.
+The model is an interpolated modified Kneser-Ney model over runs of three words.
+Below single words it rests on their spelling, so that unknown words differ: a small
+model of the same kind over runs of four symbols, into which characters fall.
+The word model is kept as a table of weights: a text's bits are those of its words'
+spelling plus the weights of all runs of one to three words in it, where a run's weight
+covers both its own share and what it leaves to other words as a context.  Runs the model
+does not know weigh nothing.  So each bucket of runs adds up its part of every
+document, and neither the table nor the documents need to fit in one place.
+A document is rejected when its perplexity exceeds what nearly all trusted
+documents of its language stay below.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
-from remitflow.llm.batches import annotate, pieces, saved, texts_of
+from remitflow.llm.batches import pieces, saved, texts_of
 from remitflow.sources import tables
 
+#: Symbols in a run of the spelling model, which has at most SYMBOLS**ORDER entries.
 ORDER = 4
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
@@ -28,14 +37,22 @@ SYMBOLS = 1 << SYMBOL_BITS
 TRUSTED_QUANTILE = 0.998
 #: One in this many trusted documents sets the thresholds instead of training the model.
 HELD_OUT_ONE_IN = 5
-#: The least threshold, in standard deviations above the mean, for languages with few trusted documents.
+#: The least threshold, in deviations above the median, for languages with few trusted documents.
 LEAST_DEVIATIONS = 3.0
 #: Characters of average trusted text that every document is scored with, so that
 #: a short text needs strong evidence to be rejected.
 PRIOR_CHARS = 50
+#: Bytes of text whose runs one bucket takes on average; a bucket with common runs is
+#: shared by several tasks when it has twice its part.
+BUCKET_BYTES = 16 << 20
+MOST_BUCKETS = 1 << 18
+#: One in this many documents tells which buckets are large.
+SAMPLE_ONE_IN = 50
 
 _BOUNDARY = 27
 _PUNCTUATION = ".,'\"-:;()!?"
+_START = np.uint64(1)
+_ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 def _symbol(code: int) -> int:
@@ -84,16 +101,78 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int64()), pa.array(n, pa.int64())], ["gram", "n"])
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * _ODD[0]
+    x = (x ^ (x >> np.uint64(29))) * _ODD[1]
+    return x ^ (x >> np.uint64(32))
+
+
+def _spelled(words: list[bytes], spelling: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Bits of each word's characters and the space after it."""
+    gram, lengths = _grams([w + b" " for w in words], symbols)
+    total = np.append(0, np.cumsum(spelling[gram], dtype=np.float64))
+    ends = np.cumsum(lengths)
+    return total[ends] - total[ends - lengths]
+
+
+def _runs(texts: list[bytes], spelling: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of the one, two and three words that end at each place, each place's text and its word's bits.
+
+    Two start marks precede a text's words and an empty word ends it.  A text without
+    words has no places.
+    """
+    split = [[*words, b""] if (words := t.split()) else [] for t in texts]
+    sizes = np.array([len(w) + 2 if w else 0 for w in split], np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    number = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+    inner = _places(owner) >= 2
+    one, spelled = np.full(len(owner), _START, np.uint64), np.zeros(len(owner))
+    if number:
+        which = np.fromiter((number[w] for words in split for w in words), np.int64, int(inner.sum()))
+        one[inner] = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))[which]
+        spelled[inner] = _spelled(list(number), spelling, symbols)[which]
+    one = _mixed(one)
+    two = _mixed(np.append(one[:1], one[:-1]) * _ODD[0] + one)
+    three = _mixed(np.append(two[:1], two[:-1]) * _ODD[1] + one)
+    return one, two, three, owner, spelled
+
+
+def _places(owner: np.ndarray) -> np.ndarray:
+    """How many places of the same text come before each place."""
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+    return np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
+
+
+def _count_runs(spelling):
+    """Runs of three words uvw with the shorter runs in them, and the bits of the last word's spelling."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols = _symbol_table()
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                one, two, three, owner, spelled = _runs(texts_of(piece.column("text")), spelling.value, symbols)
+                at = np.flatnonzero(_places(owner) >= 2)
+                _, first, n = np.unique(three[at], return_index=True, return_counts=True)
+                at = at[first]
+                hashes = [pa.array(c.view(np.int64)) for c in (three[at], two[at - 1], two[at], one[at - 1], one[at])]
+                yield pa.RecordBatch.from_arrays(
+                    [*hashes, pa.array(spelled[at].astype(np.float32)), pa.array(n, pa.int64())],
+                    ["uvw", "uv", "vw", "v", "w", "spelled", "n"],
+                )
+
+    return run
+
+
 def _discounts(seen: dict[int, int]) -> list[float]:
     """Modified Kneser-Ney discounts for counts of 1, 2 and 3 or more."""
     n1, n2, n3, n4 = (max(1, seen.get(k, 0)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return [min(max(d, 0.1), float(k)) for k, d in enumerate(raw, 1)]
+    return [min(max(d, 0.1), float(k)) - (0.01 if d >= k else 0) for k, d in enumerate(raw, 1)]
 
 
-def train(spark: SparkSession, trusted: DataFrame) -> tuple[np.ndarray, float]:
-    """Bits needed for each symbol after each context of three, and their mean over ``trusted``."""
+def train_spelling(spark: SparkSession, trusted: DataFrame) -> np.ndarray:
+    """Bits needed for each symbol after each context of three."""
     counts = trusted.select("text").mapInArrow(_count_grams, "gram long, n long")
     level = counts.groupBy("gram").agg(F.sum("n").alias("n"))
     levels = [level.withColumn("size", F.lit(ORDER))]
@@ -129,28 +208,162 @@ def train(spark: SparkSession, trusted: DataFrame) -> tuple[np.ndarray, float]:
         for one, rest in zip(share, spare.reshape(-1, len(chance), 1), strict=True):  # keeps copies small
             one += rest * chance
         chance = share.reshape(-1, SYMBOLS)
-    bits = np.negative(np.log2(chance, out=chance), out=chance).astype(np.float16).ravel()
-    whole = rows[rows["size"] == ORDER]
-    usual = np.average(bits[whole["gram"]].astype(float), weights=whole["n"]) if len(whole) else SYMBOL_BITS
-    return bits, float(usual)
+    return np.negative(np.log2(chance, out=chance), out=chance).astype(np.float16).ravel()
+
+
+def _with_cut(counts: DataFrame) -> DataFrame:
+    """``counts`` with what each count n gives up for unseen runs."""
+    seen = {r.n: r.times for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("times")).collect()}
+    d1, d2, d3 = _discounts(seen)
+    return counts.withColumn("cut", F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3))
+
+
+def train(spark: SparkSession, trusted: DataFrame, spelling) -> tuple[DataFrame, float]:
+    """Weights in bits of all runs in ``trusted`` (run, bits), and the bits of an unknown word besides its spelling."""
+    counts = trusted.select("text").mapInArrow(_count_runs(spelling), "uvw long, uv long, vw long, v long, w long, spelled float, n long")
+    three = saved(spark, counts.groupBy("uvw", "uv", "vw", "v", "w").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")), "runs-of-three")
+    # A shorter run counts the different words seen before it.
+    two = saved(spark, three.groupBy("vw", "v", "w").agg(F.count("*").alias("n"), F.max("spelled").alias("spelled")), "runs-of-two")
+    one = _with_cut(saved(spark, two.groupBy("w").agg(F.count("*").alias("n"), F.max("spelled").alias("spelled")), "words"))
+    whole = one.agg(F.sum("n").alias("n"), F.sum("cut").alias("cut")).first()
+    total = whole.n or 1
+    unknown = (whole.cut or 1) / total
+    share = (F.col("n") - F.col("cut")) / total
+    # Bits gained over the spelling; a long word's other term is too small to count, and its power too large.
+    gained = F.when(F.col("spelled") > 500, F.log2(share / unknown) + F.col("spelled")).otherwise(
+        F.log2(1 + share / unknown * F.pow(F.lit(2.0), F.col("spelled")))
+    )
+    one = one.select("w", (share + unknown * F.pow(F.lit(2.0), -F.col("spelled"))).alias("p1"), (-gained).alias("bits"))
+
+    def shares(runs: DataFrame, context: str) -> tuple[DataFrame, DataFrame]:
+        runs = _with_cut(runs)
+        spare = runs.groupBy(context).agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("spare"))
+        return runs.join(spare, context).withColumn("share", (F.col("n") - F.col("cut")) / F.col("total")), spare
+
+    two, after_one = shares(two, "v")
+    two = saved(
+        spark,
+        two.join(one, "w").select("vw", (F.col("share") + F.col("spare") * F.col("p1")).alias("p2"), (F.col("spare") * F.col("p1")).alias("without")),
+        "shares-of-two",
+    )
+    three, after_two = shares(three, "uv")
+    three = three.join(two, "vw").withColumn("without", F.col("spare") * F.col("p2"))
+
+    def weights(runs: DataFrame, run: str, ratio: Column) -> DataFrame:
+        return runs.select(F.col(run).alias("run"), (-F.log2(ratio)).alias("bits"))
+
+    parts = (
+        one.select(F.col("w").alias("run"), "bits")
+        .unionByName(weights(after_one, "v", F.col("spare")))
+        .unionByName(weights(two, "vw", F.col("p2") / F.col("without")))
+        .unionByName(weights(after_two, "uv", F.col("spare")))
+        .unionByName(weights(three, "uvw", 1 + F.col("share") / F.col("without")))
+    )
+    return saved(spark, parts.groupBy("run").agg(F.sum("bits").cast("float").alias("bits")), "run-weights"), -math.log2(unknown)
+
+
+_DEALT = "bucket int, part long, docs binary, sizes binary, runs binary, times binary, own binary"
+
+
+def _deal(buckets: int, spelling):
+    """Each document's distinct runs with their counts, one row for each bucket and piece of the table.
+
+    A bucket sees 32 bits of a hash besides its own number.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, symbols = count(TaskContext.get().partitionId() << 32), _symbol_table()
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                part = int(_mixed(np.array([next(numbers)], np.uint64)).view(np.int64)[0])
+                texts = texts_of(piece.column("text"))
+                one, two, three, owner, spelled = _runs(texts, spelling.value, symbols)
+                place = _places(owner)
+                # The first start mark is no context of its own.
+                later, third = place >= 1, place >= 2
+                runs = np.concatenate([one[later], two[later], three[third]])
+                owners = np.concatenate([owner[later], owner[later], owner[third]]).astype(np.uint64)
+                cell = (runs >> np.uint64(32)) % np.uint64(buckets) * np.uint64(len(texts)) + owners
+                found, times = np.unique(cell << np.uint64(32) | runs & np.uint64(0xFFFFFFFF), return_counts=True)
+                sizes = np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=buckets * len(texts)).astype(np.int32)
+                sizes = sizes.reshape(buckets, len(texts))
+                cuts = np.append(0, np.cumsum(sizes.sum(axis=1)))
+                low, times = found.astype(np.uint32), times.astype(np.int32)
+                words = np.bincount(owner[third], minlength=len(texts))
+                chars = np.array([len(t.decode("utf-8", "replace")) for t in texts]) * (words > 0)
+                letters = _spelled(texts, spelling.value, symbols) * (words > 0)
+                own = np.concatenate([np.bincount(owner, spelled, len(texts)), words, chars, letters]).tobytes()
+                docs = piece.column("row_key").to_numpy().tobytes()
+                rows = [
+                    (b, part, docs, sizes[b].tobytes(), low[cuts[b] : cuts[b + 1]].tobytes(), times[cuts[b] : cuts[b + 1]].tobytes(),
+                     own if b == part % buckets else b"")
+                    for b in range(buckets)
+                ]
+                names = [c.split()[0] for c in _DEALT.split(", ")]
+                types = [pa.int32(), pa.int64()] + [pa.binary()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
+    return run
 
-def with_bits(documents: DataFrame, model, carry: tuple[str, ...]) -> DataFrame:
-    """``carry`` columns and bits_per_char of each text under the broadcast ``model``."""
 
-    def task():
-        symbols, (bits, usual) = _symbol_table(), model.value
+def _weigh(dealt: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+    """Each piece's documents with the weights of their runs in this bucket."""
+    order = np.argsort(weights["low"].to_numpy().astype(np.uint32))
+    known = np.append(weights["low"].to_numpy().astype(np.uint32)[order], np.uint32(0))
+    bits = np.append(weights["bits"].to_numpy()[order], 0).astype(float)
+    sums = []
+    for sizes, runs, times in zip(dealt["sizes"], dealt["runs"], dealt["times"], strict=True):
+        runs, sizes = np.frombuffer(runs, np.uint32), np.frombuffer(sizes, np.int32)
+        at = np.searchsorted(known[:-1], runs)
+        weight = np.where(known[at] == runs, bits[at], 0) * np.frombuffer(times, np.int32)
+        sums.append(np.bincount(np.repeat(np.arange(len(sizes)), sizes), weight, len(sizes)).tobytes())
+    return pd.DataFrame({"part": dealt["part"], "docs": dealt["docs"], "sums": sums, "own": dealt["own"]})
 
-        def score(texts: list[bytes]):
-            gram, lengths = _grams(texts, symbols)
-            total = np.append(0, np.cumsum(bits[gram], dtype=np.float64))
-            ends = np.cumsum(lengths)
-            spent = total[ends] - total[ends - lengths]
-            return ((spent + PRIOR_CHARS * usual) / (lengths + PRIOR_CHARS),)
 
-        return score
+def _sum_parts(part: pd.DataFrame) -> pd.DataFrame:
+    spelled, words, chars, letters = np.frombuffer(max(part["own"], key=len), float).reshape(4, -1)
+    bits = spelled + sum(np.frombuffer(s, float) for s in part["sums"])
+    return pd.DataFrame({"row_key": np.frombuffer(part["docs"].iloc[0], np.int64), "bits": bits, "words": words.astype(int), "chars": chars.astype(int), "letters": letters})
 
-    return annotate(documents, [StructField("bits_per_char", DoubleType())], task, carry)
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def text_bits(documents: DataFrame, spelling, weights: DataFrame, unknown_bits: float) -> DataFrame:
+    """row_key, bits and chars of each distinct row.
+
+    Bits are the mean of the word model's and those of the text's characters in a row,
+    which tell words that are likely one by one but not beside each other.
+    """
+    spark = documents.sparkSession
+    docs = documents.select(_row_key().alias("row_key"), "text")
+    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
+    buckets = min(MOST_BUCKETS, 1 + size // BUCKET_BYTES)
+    # Common runs make some buckets large; several tasks share those, each with the bucket's weights.
+    sample = docs.where(F.pmod("row_key", F.lit(SAMPLE_ONE_IN)) == 0).mapInArrow(_deal(buckets, spelling), _DEALT)
+    volume = sample.groupBy("bucket").agg(F.sum(F.octet_length("runs")).alias("n"))
+    mean = volume.agg(F.avg("n")).first()[0] or 1
+    shared = saved(spark, volume.select("bucket", F.ceil(F.col("n") / (2 * mean)).cast("int").alias("tasks")), "bucket-tasks")
+    tasks = F.greatest(F.coalesce("tasks", F.lit(1)), F.lit(1))
+    dealt = docs.mapInArrow(_deal(buckets, spelling), _DEALT).join(F.broadcast(shared), "bucket", "left")
+    dealt = dealt.withColumn("share", F.pmod("part", tasks).cast("int")).drop("tasks")
+    known = (
+        weights.select(
+            (F.shiftrightunsigned("run", 32) % buckets).cast("int").alias("bucket"), F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"), "bits"
+        )
+        .join(F.broadcast(shared), "bucket", "left")
+        .select("bucket", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("share"), "low", "bits")
+    )
+    return (
+        dealt.groupBy("bucket", "share")
+        .cogroup(known.groupBy("bucket", "share"))
+        .applyInPandas(_weigh, "part long, docs binary, sums binary, own binary")
+        .groupBy("part")
+        .applyInPandas(_sum_parts, "row_key long, bits double, words long, chars long, letters double")
+        .groupBy("row_key")
+        .agg(F.max((F.col("bits") + F.col("words") * unknown_bits + F.col("letters")) / 2).alias("bits"), F.max("chars").alias("chars"))
+    )
 
 
 def judge_quality(
@@ -162,7 +375,8 @@ def judge_quality(
     """``carry`` columns, bits_per_char, its limit for the language, and accepted.
 
     ``labels`` names the trusted documents (quality 1); the model counts the whole
-    text of most of them.  bits_per_char is the base-2 logarithm of the perplexity.
+    text of most of them.  bits_per_char is the base-2 logarithm of the perplexity,
+    the geometric mean of the word model's and the spelling model's.
     The limit is the ``quantile`` of the language's trusted documents that the model
     has not seen, so that unseen text is judged by unseen text.  A language (or the null
     language) without trusted documents has a null limit and is accepted, as is
@@ -173,28 +387,43 @@ def judge_quality(
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     sets_limit = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_ONE_IN)) == 0
     trusted = documents.select("doc_id", "text").join(good.where(~sets_limit), "doc_id", "left_semi")
-    model = spark.sparkContext.broadcast(train(spark, trusted))
-    scored = saved(spark, with_bits(documents, model, ("doc_id", "lang")), "text-bits")
+    spelling = spark.sparkContext.broadcast(train_spelling(spark, trusted))
+    scored = saved(spark, text_bits(documents, spelling, *train(spark, trusted, spelling)), "text-bits")
+    unseen = saved(
+        spark,
+        documents.select(_row_key().alias("row_key"), "doc_id", F.col("lang").alias("limit_lang"))
+        .join(good.where(sets_limit), "doc_id", "left_semi")
+        .join(scored, "row_key"),
+        "unseen-trusted-bits",
+    )
+    sums = unseen.agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars")).first()
+    usual = sums.bits / sums.chars if sums.chars else 1.0
+    per_char = (F.col("bits") + PRIOR_CHARS * usual) / (F.col("chars") + PRIOR_CHARS)
+    unseen = unseen.select("limit_lang", per_char.alias("bits_per_char"))
+    middle = unseen.groupBy(F.col("limit_lang").alias("middle_lang")).agg(F.percentile_approx("bits_per_char", 0.5, 10_000).alias("middle"))
+    # Copies of text that the model knows score far below the rest, so only the upper half tells the spread.
+    above = F.when(F.col("bits_per_char") >= F.col("middle"), F.pow(F.col("bits_per_char") - F.col("middle"), F.lit(2)))
     # Saved, so that Spark sees how small the limits are and joins them without moving any text.
     limits = saved(
         spark,
-        scored.join(good.where(sets_limit), "doc_id", "left_semi")
-        .groupBy(F.col("lang").alias("limit_lang"))
+        unseen.join(middle, F.col("limit_lang").eqNullSafe(F.col("middle_lang")))
+        .groupBy("limit_lang")
         .agg(
             F.greatest(
                 F.percentile_approx("bits_per_char", quantile, 10_000),
-                F.avg("bits_per_char") + LEAST_DEVIATIONS * F.stddev_samp("bits_per_char"),
+                F.first("middle") + LEAST_DEVIATIONS * F.sqrt(F.avg(above)),
             ).alias("max_bits")
         ),
         "language-limits",
     )
-    if not set(carry) <= {"doc_id", "lang"}:
-        scored = with_bits(documents, model, tuple(dict.fromkeys([*carry, "lang"])))
+    made = ("bits_per_char", "max_bits", "accepted")
+    kept = [c for c in carry if c not in made]
     return (
-        scored.drop("limit_lang", "max_bits", "accepted")
+        documents.select(*dict.fromkeys([*kept, "lang"]), _row_key().alias("row_key"))
+        .join(scored.select("row_key", per_char.alias("bits_per_char")), "row_key")
         .join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left")
         .withColumn("accepted", F.col("max_bits").isNull() | (F.col("bits_per_char") <= F.col("max_bits")))
-        .select(*[c for c in carry if c not in ("bits_per_char", "max_bits", "accepted")], "bits_per_char", "max_bits", "accepted")
+        .select(*kept, *made)
     )
 
 

@@ -151,6 +151,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[3:] == texts[3:]
 
 
+def test_quality_sees_word_order(spark):
+    # Made-up words that begin and end alike, so that only whole words tell their order.
+    words = [f"kan{x}nok" for x in "bcdfghjlmprst"]
+    mixed = [words[0], *words[-2:0:-1], words[-1]]
+    rows = [(i, " ".join(words * 3), "en") for i in range(40)] + [(99, " ".join(mixed * 3), "en")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    got = {r.doc_id: r.bits_per_char for r in quality.judge_quality(df, labels).collect()}
+    assert len(got) == len(rows) and got[99] > got[0] + 0.1
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, sf_mid):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     judged = [r for r in quality.document_quality(spark, sf_mid).collect() if r.doc_id in labels]
