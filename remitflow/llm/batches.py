@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -85,3 +86,26 @@ def annotate(
 def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage."""
     return tables.materialize(spark, df, tables.work_folder(spark, label), "rows")
+
+
+#: What ``side`` is for rows of a block that meets itself.
+ALONE = 2
+
+
+def dealt_in_blocks(rows: DataFrame, item: str, limit: int) -> DataFrame:
+    """``rows`` (``item``, ``bin`` and others), where no bin has many more than ``limit`` rows.
+
+    A larger bin's rows are dealt in blocks by ``item``, and every two blocks meet in a
+    new bin.  There ``side`` is 0 or 1 by block, so that only pairs of different sides
+    are new; in bins that hold one block all rows have side ALONE.
+    """
+    crowded = rows.groupBy("bin").count().where(F.col("count") > limit)
+    blocks = rows.join(crowded, "bin", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("count") / limit), F.lit(1)).cast("int"))
+    mine = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
+    met = blocks.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    side = F.when(F.col("mine") == F.col("other"), ALONE).otherwise((F.col("mine") > F.col("other")).cast("int"))
+    return met.select(
+        *[c for c in rows.columns if c != "bin"],
+        F.xxhash64("bin", F.least("mine", "other"), F.greatest("mine", "other")).alias("bin"),
+        side.alias("side"),
+    )
