@@ -27,7 +27,7 @@ MORE_FREQUENT = 2
 #: Words of one bin that a task compares with each other; a larger bin is dealt in such blocks.
 BLOCK = 8_192
 #: Rows that one task takes from all its bins, on average, and rows of one Gram matrix.
-TASK_ROWS = 500_000
+TASK_ROWS = 200_000
 GRAM_ROWS = 512
 #: Characters of one text whose words are taken apart at a time.
 SLICE_CHARS = 4 << 20
