@@ -56,16 +56,15 @@ def drop_one_leading_space(s: Column) -> Column:
 def csv_field(raw: Column) -> tuple[Column, Column]:
     """Read one already-split field as CSV: (value, bad).
 
-    A field wholly in double quotes loses them and ``""`` inside becomes ``"``;
-    any other double quote makes the field bad.  An unquoted empty field is null.
+    A field wholly in double quotes loses them; any other double quote, a doubled one
+    included, makes the field bad.  An unquoted empty field is null.
     """
     quoted = raw.rlike(r'(?s)^".*"$') & (F.length(raw) >= 2)
     inner = F.regexp_extract(raw, r'(?s)^"(.*)"$', 1)
-    inner_bad = F.replace(inner, F.lit('""'), F.lit("")).contains('"')
     value = (
         F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string"))
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(quoted, inner)
         .otherwise(raw)
     )
-    bad = F.when(quoted, inner_bad).otherwise(F.coalesce(raw.contains('"'), F.lit(False)))
+    bad = F.when(quoted, inner.contains('"')).otherwise(F.coalesce(raw.contains('"'), F.lit(False)))
     return value, bad

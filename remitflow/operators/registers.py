@@ -13,6 +13,8 @@ rows of one message stay in the task that decoded it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +52,8 @@ REFUND_FIELDS = (
 )
 
 
-def register_lines(messages: DataFrame, contains: str) -> DataFrame:
-    """One row per line holding ``contains``: path, line_no (from 1), line, plus message columns."""
-    keep = [c for c in ("path", "modified_at", "register_date", "date_text") if c in messages.columns]
+def register_lines(messages: DataFrame, contains: str, keep: Sequence[str]) -> DataFrame:
+    """One row per line holding ``contains``: line_no (from 1), line and the message's columns ``keep``."""
     return (
         messages.select(*keep, F.posexplode(lines(F.col("text"))).alias("pos", "line"))
         .where(F.col("line").contains(contains))
@@ -103,8 +104,8 @@ def _read_fields(rows: DataFrame, joined: Column, spec, strip_from: int = 1) ->
     return staged.select(*keep, "_nfields", *typed, F.greatest(*bads).alias("_bad"))
 
 
-def _finish(typed: DataFrame, bad: Column, schema, key_cols) -> DataFrame:
-    """Null every ledger column of a malformed row; set ``error``."""
+def _finish(typed: DataFrame, bad: Column, schema, key_cols, carry: Sequence[str]) -> DataFrame:
+    """Null every ledger column of a malformed row; set ``error``; ``carry`` columns stay as they are."""
     null_key = F.greatest(*[F.col(k).isNull() for k in key_cols]) if len(key_cols) > 1 else F.col(key_cols[0]).isNull()
     staged = typed.withColumn("_bad", bad)
     error = F.when(F.col("_bad"), F.lit("malformed")).when(null_key, F.lit("null_key"))
@@ -112,7 +113,7 @@ def _finish(typed: DataFrame, bad: Column, schema, key_cols) -> DataFrame:
     # The typed row leaves through a generator: later row filters (such as
     # ``error IS NULL``) stay above it instead of being pushed down and inlining
     # every field's parsing into one oversized predicate.
-    row = F.struct(F.col("path"), F.col("line_no"), *cols, error.alias("error"))
+    row = F.struct(F.col("path"), F.col("line_no"), *cols, error.alias("error"), *[F.col(c) for c in carry])
     return staged.select(F.inline(F.array(row)))
 
 
@@ -123,28 +124,29 @@ def _payment_extras(typed: DataFrame) -> tuple[DataFrame, Column]:
     return typed, F.col("_bad") | (F.col("order_uid").isNotNull() & F.col("order_id").isNull())
 
 
-def parse_payment_rows(rows: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Typed payment rows from register lines (columns path, line_no, line, register_date)."""
-    typed = _read_fields(rows.select("path", "line_no", "line", "register_date"), F.col("line"), PAYMENT_FIELDS)
-    typed, bad = _payment_extras(typed)
-    return _finish(typed, bad, schemas.PAYMENTS, ("txn_id", "order_uid"))
-
+def parse_payment_registers(messages: DataFrame, config: Config = DEFAULT, carry: Sequence[str] = ()) -> DataFrame:
+    """Payment register messages (decoded, classified) to typed payment rows with ``error``.
 
-def parse_payment_registers(messages: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Payment register messages (decoded, classified) to typed payment rows with ``error``."""
+    The message's columns ``carry`` come last.
+    """
     regs = messages.where(F.col("kind") == "payments").withColumn("register_date", register_date(F.col("text")))
-    return parse_payment_rows(register_lines(regs, config.marker), config)
+    rows = register_lines(regs, config.marker, ("path", "register_date", *carry))
+    typed, bad = _payment_extras(_read_fields(rows, F.col("line"), PAYMENT_FIELDS))
+    return _finish(typed, bad, schemas.PAYMENTS, ("txn_id", "order_uid"), carry)
+
 
+def parse_refund_registers(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Refund register messages (decoded, classified) to typed refund rows with ``error``.
 
-def parse_refund_registers(messages: DataFrame) -> DataFrame:
-    """Refund register messages (decoded, classified) to typed refund rows with ``error``."""
+    The message's columns ``carry`` come last.
+    """
     regs = messages.where(F.col("kind") == "refunds").withColumn("register_date", register_date(F.col("text")))
-    rows = register_lines(regs, REFUND_MARKER).select("path", "line_no", "line", "register_date")
+    rows = register_lines(regs, REFUND_MARKER, ("path", "register_date", *carry))
     typed = _read_fields(rows, F.col("line"), REFUND_FIELDS)
-    return _finish(typed, F.col("_bad"), schemas.REFUNDS, ("txn_id",))
+    return _finish(typed, F.col("_bad"), schemas.REFUNDS, ("txn_id",), carry)
 
 
-def parse_legacy_registers(messages: DataFrame, config: Config = DEFAULT) -> DataFrame:
+def parse_legacy_registers(messages: DataFrame, config: Config = DEFAULT, carry: Sequence[str] = ()) -> DataFrame:
     """Old-layout payment registers to typed payment rows.
 
     One space after every ';' is removed, the header date text is appended with no
@@ -155,8 +157,8 @@ def parse_legacy_registers(messages: DataFrame, config: Config = DEFAULT) -> Dat
     regs = messages.withColumn(
         "date_text", F.coalesce(header_date_text(F.col("text"), (PAYMENT_DATE_LABEL,)), F.lit(""))
     )
-    rows = register_lines(regs, config.marker).select("path", "line_no", "line", "date_text")
+    rows = register_lines(regs, config.marker, ("path", "date_text", *carry))
     joined = F.concat(F.replace(F.col("line"), F.lit("; "), F.lit(";")), F.col("date_text"))
     typed = _read_fields(rows, joined, PAYMENT_FIELDS + (("register_date", "date"),), strip_from=10)
     typed, bad = _payment_extras(typed)
-    return _finish(typed, bad | (F.col("_nfields") != 10), schemas.PAYMENTS, ("txn_id", "order_uid"))
+    return _finish(typed, bad | (F.col("_nfields") != 10), schemas.PAYMENTS, ("txn_id", "order_uid"), carry)

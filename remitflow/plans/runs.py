@@ -37,6 +37,8 @@ RUN_TABLES = ("landing_files", "pay_ledger", "refund_ledger", "notice_ledger", "
 # take every file as it arrived, so that batch boundaries change nothing.
 DAILY_ORDER = ("run", "path")
 ARRIVAL_ORDER = ("modified_at", "path")
+# The run and arrival of a message, which its rows carry along.
+RUN_COLUMNS = ("run", "modified_at")
 PAYMENT_KEYS = ("txn_id", "order_id")
 # One row per scanned inbox file in a run's outcome report.
 OUTCOME_SCHEMA = T.StructType(
@@ -58,13 +60,9 @@ def prepare_messages(landing_files: DataFrame, config: Config = DEFAULT) -> Data
     return msg_ops.with_register_date(m).withColumn("run", F.to_date("modified_at"))
 
 
-def _with_run(rows: DataFrame, msgs: DataFrame) -> DataFrame:
-    return rows.join(msgs.select("path", "run", "modified_at"), "path")
-
-
 def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True, out=None, order=DAILY_ORDER) -> DataFrame:
     """Checked payment rows; with ``out`` the parsed rows are saved once before the checks read them."""
-    rows = _with_run(registers.parse_payment_registers(msgs, config), msgs)
+    rows = registers.parse_payment_registers(msgs, config, RUN_COLUMNS)
     if out:
         rows = materialize(spark, rows, out, "payment_rows")
     return ledger_ops.check_files(spark, rows, pay_ledger, PAYMENT_KEYS, stop_on_error, order)
@@ -72,7 +70,7 @@ def check_payments(spark, msgs, pay_ledger, config=DEFAULT, stop_on_error=True,
 
 def check_refunds(spark, msgs, refund_ledger, stop_on_error=True, out=None, order=DAILY_ORDER) -> DataFrame:
     """Checked refund rows; with ``out`` the parsed rows are saved once before the checks read them."""
-    rows = _with_run(registers.parse_refund_registers(msgs), msgs)
+    rows = registers.parse_refund_registers(msgs, RUN_COLUMNS)
     if out:
         rows = materialize(spark, rows, out, "refund_rows")
     return ledger_ops.check_files(spark, rows, refund_ledger, REFUND_KEYS, stop_on_error, order)
@@ -89,8 +87,7 @@ def check_notice_messages(msgs, notice_ledger, web_orders, items=None, spark=Non
     notice_msgs = msgs.where(F.col("kind") == "notice")
     if items is None:
         items = notice_ops.notice_item_lines(notice_msgs)
-    parsed = notice_ops.parse_notices(notice_msgs, items, item_errors=True)
-    parsed = parsed.join(notice_msgs.select("path", "run", "modified_at", F.struct(*order).alias("order")), "path")
+    parsed = notice_ops.parse_notices(notice_msgs, items, RUN_COLUMNS).withColumn("order", F.struct(*order))
     if out:
         parsed = materialize(spark, parsed, out, "notice_rows")
     return ledger_ops.check_notices(parsed, notice_ledger, web_orders).drop("order"), items
@@ -400,7 +397,7 @@ def legacy_register_backfill(spark: SparkSession, tables_dir: str, out_dir: str
         "register_date", msg_ops.register_date(F.col("text"), (msg_ops.PAYMENT_DATE_LABEL,))
     )
     msgs = materialize(spark, msgs, out, "messages")
-    rows = materialize(spark, _with_run(registers.parse_legacy_registers(msgs, config), msgs), out, "rows")
+    rows = materialize(spark, registers.parse_legacy_registers(msgs, config, RUN_COLUMNS), out, "rows")
     checked = materialize(spark, ledger_ops.check_files(spark, rows, t["pay_ledger"], PAYMENT_KEYS, True), out, "checks")
     new_pay = materialize(spark, accepted_rows(checked, schemas.PAYMENTS), out, "appended/pay_ledger")
     materialize(spark, register_rejects(checked, "payments"), out, "rejects")

@@ -8,6 +8,8 @@ below is a projection (no shuffle).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ from remitflow.config import DEFAULT, Config
 from remitflow.functions.text import decode_auto, decode_cp1251, normalize_newlines
 
 
+def utc_time(moment: Column) -> Column:
+    """A timestamp's wall-clock time in UTC, whatever zone the session is in."""
+    seconds = (F.unix_micros(moment) / F.lit(Decimal(1_000_000))).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = DEFAULT.name_glob) -> DataFrame:
     """Landing files straight from a folder (recursively), as the landing table's columns.
 
@@ -29,7 +37,7 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = DEFAULT.na
     )
     return raw.select(
         F.regexp_replace(F.col("path"), r"^.*?\Q" + root.split(":", 1)[-1] + r"\E", "").alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        utc_time(F.col("modificationTime")).alias("modified_at"),
         F.col("length"),
         F.col("content"),
     )
