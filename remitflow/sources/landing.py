@@ -8,6 +8,7 @@ below is a projection (no shuffle).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,12 @@ def utc_time(moment: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
-def read_landing_folder(spark: SparkSession, folder: str, glob: str = DEFAULT.name_glob) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, glob: str = DEFAULT.name_glob,
+                        since: datetime | None = None) -> DataFrame:
     """Landing files straight from a folder (recursively), as the landing table's columns.
 
-    ``path`` is made relative to ``folder`` so that it matches the table form.
+    ``path`` is made relative to ``folder`` so that it matches the table form.  Files
+    modified before ``since`` (UTC) are left out, and their bytes are not read.
     """
     root = folder.rstrip("/") + "/"
     raw = (
@@ -35,6 +38,8 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = DEFAULT.na
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
+    if since is not None:
+        raw = raw.where(F.col("modificationTime") >= F.lit(since.replace(tzinfo=timezone.utc)))
     return raw.select(
         F.regexp_replace(F.col("path"), r"^.*?\Q" + root.split(":", 1)[-1] + r"\E", "").alias("path"),
         utc_time(F.col("modificationTime")).alias("modified_at"),
