@@ -32,6 +32,13 @@ DEFAULT = Config()
 PAYMENT_DATE_LABEL = "Дата платежей:"
 REFUND_DATE_LABEL = "Дата возвратов:"
 
+# First words of a register's title line, and the labels of its number and its stated rows.
+PAYMENT_TITLE = "РЕЕСТР ПЛАТЕЖЕЙ"
+REFUND_TITLE = "РЕЕСТР ВОЗВРАТОВ"
+REGISTER_NO_LABEL = "№ "
+PAYMENT_ROWS_LABEL = "Число платежей: "
+REFUND_ROWS_LABEL = "Число возвратов: "
+
 # Notice labels, each at the start of a line and followed by its value.
 NOTICE_ID_LABEL = "Извещение № "
 NOTICE_TS_LABEL = "Время платежа: "

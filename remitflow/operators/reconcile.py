@@ -8,7 +8,7 @@ collected id lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,8 @@ def reconcile_orders(bills: DataFrame, payments: DataFrame, ids: DataFrame) -> D
     )
 
 
-def _eligible_for_link():
+def can_link() -> Column:
+    """Whether linking may change a bill; a null flag makes it ineligible."""
     return (
         F.coalesce(F.col("is_internet"), F.lit(False))
         & ~F.coalesce(F.col("is_paid"), F.lit(True))
@@ -64,8 +65,8 @@ def link_payments(bills: DataFrame, payments: DataFrame, config: Config = DEFAUL
     The hit comes from the join key, since ``net_amount`` may be null.
     Running it on its own result changes nothing.
     """
-    eligible = bills.where(_eligible_for_link())
-    rest = bills.where(~_eligible_for_link())
+    eligible = bills.where(can_link())
+    rest = bills.where(~can_link())
     pay = payments.select(
         "order_id", F.col("net_amount").alias("_net"), F.col("payment_ts").alias("_ts"), F.lit(True).alias("_hit")
     )
@@ -92,7 +93,7 @@ def amounts_as_of_run(bills: DataFrame, payments: DataFrame) -> DataFrame:
     ``payments`` carry ``paid_in``, the run that links them.
     """
     linked = payments.select("order_id", F.col("net_amount").alias("_net"), F.col("paid_in").alias("_linked_in"))
-    done = _eligible_for_link() & (F.col("_linked_in") < F.col("run"))
+    done = can_link() & (F.col("_linked_in") < F.col("run"))
     return (
         bills.join(linked, "order_id", "left")
         .withColumn("inet_amount", F.when(done, F.col("_net")).otherwise(F.col("inet_amount")).cast(schemas.MONEY))
@@ -133,6 +134,11 @@ def bills_to_mark(web_orders: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def can_rise(config: Config = DEFAULT) -> Column:
+    """Whether a bill's status is below paid."""
+    return F.col("status").isNull() | (F.col("status") < config.paid_status)
+
+
 def mark_bills_paid(bills: DataFrame, web_orders: DataFrame, notices: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Bills snapshot with the status raised to paid for the notices' bills.
 
@@ -141,9 +147,8 @@ def mark_bills_paid(bills: DataFrame, web_orders: DataFrame, notices: DataFrame,
     goes down: only null or lower statuses change.
     """
     paid = config.paid_status
-    can_rise = F.col("status").isNull() | (F.col("status") < paid)
-    open_bills = bills.where(can_rise)
-    rest = bills.where(~can_rise)
+    open_bills = bills.where(can_rise(config))
+    rest = bills.where(~can_rise(config))
     marks = bills_to_mark(web_orders, notices).withColumn("_mark", F.lit(True))
     raised = open_bills.join(marks, "bill_no", "left").withColumn(
         "status", F.when(F.col("_mark"), F.lit(paid)).otherwise(F.col("status")).cast("int")

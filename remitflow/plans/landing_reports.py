@@ -9,11 +9,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitflow.config import DEFAULT, Config
-from remitflow.functions.text import decode_auto
+from remitflow.config import (
+    DEFAULT,
+    PAYMENT_ROWS_LABEL,
+    PAYMENT_TITLE,
+    REFUND_MARKER,
+    REFUND_ROWS_LABEL,
+    REFUND_TITLE,
+    REGISTER_NO_LABEL,
+    Config,
+)
+from remitflow.functions.text import decode_auto, lines
 from remitflow.operators import archive, messages, notices, registers
 from remitflow.sources import landing
 from remitflow.sources.tables import read_table, work_folder, write_version
@@ -92,6 +101,51 @@ def number_notice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("path", "line_no", "item_id")
 
 
+def _whole_number(text: Column) -> Column:
+    """A number of digits only, outer spaces aside; else null."""
+    return F.when(F.trim(text).rlike("^[0-9]+$"), F.trim(text).try_cast("bigint"))
+
+
+def missing_numbers(numbers: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Per distinct ``register_no``, how many numbers lie between it and the next lower one.
+
+    Neighbours are looked up within blocks of numbers; only the first number of a block
+    needs the last one of the blocks before it, and there is one row per block for that.
+    """
+    numbers = numbers.where(F.col("register_no").isNotNull()).distinct().withColumn("block", F.floor(F.col("register_no") / block))
+    blocks = numbers.groupBy("block").agg(F.max("register_no").alias("last"))
+    blocks = blocks.select("block", F.lag("last").over(Window.orderBy("block")).alias("last_before"))
+    lower = F.coalesce(F.lag("register_no").over(Window.partitionBy("block").orderBy("register_no")), F.col("last_before"))
+    missing = F.coalesce(F.col("register_no") - lower - 1, F.lit(0)).cast("bigint")
+    return numbers.join(blocks, "block").select("register_no", missing.alias("missing_before"))
+
+
+def register_completeness(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Per register file: stated against found rows, and the register numbers missing before its own."""
+    msgs = inbox_messages(spark, tables_dir, config)
+    title = F.regexp_extract("text", f"(?md)^((?:{PAYMENT_TITLE}|{REFUND_TITLE}).*)$", 1)
+    titled = msgs.select("path", "text", title.alias("title")).where("title <> ''")
+    is_payments = F.col("title").startswith(PAYMENT_TITLE)
+
+    def labelled(label: str) -> Column:
+        return F.regexp_extract("text", f"(?md)^{label}(.*)$", 1)
+
+    def holding(mark: str) -> Column:
+        return F.size(F.filter(lines(F.col("text")), lambda line: line.contains(mark)))
+
+    found = titled.select(
+        "path",
+        F.when(is_payments, "payments").otherwise("refunds").alias("kind"),
+        _whole_number(F.regexp_extract("title", f"{REGISTER_NO_LABEL}(.*)$", 1)).alias("register_no"),
+        _whole_number(F.when(is_payments, labelled(PAYMENT_ROWS_LABEL)).otherwise(labelled(REFUND_ROWS_LABEL))).alias("stated_rows"),
+        F.when(is_payments, holding(config.marker)).otherwise(holding(REFUND_MARKER)).cast("bigint").alias("found_rows"),
+    )
+    complete = F.coalesce(F.col("stated_rows") == F.col("found_rows"), F.lit(False))
+    return found.join(missing_numbers(found.select("register_no")), "register_no", "left").select(
+        "path", "kind", "register_no", "stated_rows", "found_rows", complete.alias("complete"), "missing_before"
+    )
+
+
 def landing_kinds(landing_files: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Every landing file with a monitoring kind: empty, legacy, attachment or its message kind."""
     _encoding, text = decode_auto(F.col("content"))

@@ -28,7 +28,7 @@ from remitflow.functions.orders import first_hash_order_id
 from remitflow.operators import ledger as ledger_ops
 from remitflow.operators import messages as msg_ops
 from remitflow.operators import notices as notice_ops
-from remitflow.operators import archive, reconcile, registers
+from remitflow.operators import archive, reconcile, registers, settlement
 from remitflow.sources import landing
 from remitflow.sources.tables import conform, materialize, read_tables, work_folder
 
@@ -295,6 +295,20 @@ def daily_register_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_daily(spark, with_earlier_runs(spark, t, earlier), out)["file_outcomes"]
 
 
+def bills_settled_by_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which bills each daily run linked to a payment or raised to paid, with amount and status after the run."""
+    out = out_dir or work_folder(spark, "settled-bills")
+    t = read_tables(spark, tables_dir, *RUN_TABLES)
+    msgs, pay, _refunds, notices, _items = daily_checks(spark, t, out)
+    accepted = F.col("outcome") == "accepted"
+    columns = ("order_id", "net_amount", "payment_ts", "run")
+    # Payments that were in the ledger before are linked by the first run.
+    first_run = msgs.agg(F.min("run")).first()[0]
+    before = t["pay_ledger"].withColumn("run", F.lit(first_run).cast("date")).select(*columns)
+    payments = before.where(F.col("run").isNotNull()).unionByName(pay.where(accepted).select(*columns))
+    return settlement.bills_settled_by_runs(t["shop_bills"], payments, t["web_orders"], notices.where(accepted).select("order_id", "run"))
+
+
 def reject_reasons_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected rows of the daily run by message kind and reason (notices count per file)."""
     out = out_dir or work_folder(spark, "reject-summary")
