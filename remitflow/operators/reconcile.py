@@ -156,6 +156,22 @@ def mark_bills_paid(bills: DataFrame, web_orders: DataFrame, notices: DataFrame,
     return raised.select(*BILL_COLUMNS).unionByName(rest.select(*BILL_COLUMNS))
 
 
+def changed_bills(bills: DataFrame, payments: DataFrame, web_orders: DataFrame, notices: DataFrame,
+                  config: Config = DEFAULT) -> DataFrame:
+    """Only the bills that linking and marking change, as they are afterwards."""
+    to_link = bills.where(can_link()).join(payments.select("order_id"), "order_id", "left_semi").select("bill_no")
+    to_mark = bills.where(can_rise(config)).join(bills_to_mark(web_orders, notices), "bill_no", "left_semi").select("bill_no")
+    touched = bills.join(to_link.unionByName(to_mark), "bill_no", "left_semi").select(*BILL_COLUMNS)
+    after = mark_bills_paid(link_payments(touched, payments, config), web_orders, notices, config)
+    return after.exceptAll(touched)
+
+
+def with_changes(bills: DataFrame, changes: DataFrame) -> DataFrame:
+    """``bills`` with the latest of their ``changes``, which carry the number of their ``batch``."""
+    latest = changes.groupBy("bill_no").agg(F.max_by(F.struct(*BILL_COLUMNS), "batch").alias("bill")).select("bill.*")
+    return bills.select(*BILL_COLUMNS).join(latest.select("bill_no"), "bill_no", "left_anti").unionByName(latest)
+
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("notice_id", T.LongType()),

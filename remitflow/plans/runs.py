@@ -216,8 +216,11 @@ def daily_checks(spark: SparkSession, t: dict, out: str, config: Config = DEFAUL
 
 
 def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT, stop_on_error: bool = True,
-              run_ts: datetime | None = None, order=DAILY_ORDER) -> dict[str, DataFrame]:
-    """The daily run over ``t`` (tables by name); writes every output under ``out``."""
+              run_ts: datetime | None = None, order=DAILY_ORDER, batch_id: int | None = None) -> dict[str, DataFrame]:
+    """The daily run over ``t`` (tables by name); writes every output under ``out``.
+
+    With the ``batch_id`` of a stream only the changed bills are written, not all of them.
+    """
     msgs, pay, ref, notices, items = daily_checks(spark, t, out, config, stop_on_error, order)
     new_pay = materialize(spark, accepted_rows(pay, schemas.PAYMENTS), out, "appended/pay_ledger")
     paid_in = pay.where(F.col("outcome") == "accepted").select("txn_id", F.col("run").alias("paid_in"))
@@ -238,9 +241,13 @@ def run_daily(spark: SparkSession, t: dict, out: str, config: Config = DEFAULT,
     for name, df in batch_reports(t["shop_bills"], payments, batch, paid_in=paid_in, first_run=first_run).items():
         df.write.parquet(f"{out}/reports/{name}")
 
-    linked = reconcile.link_payments(t["shop_bills"], payments, config)
-    bills = reconcile.mark_bills_paid(linked, t["web_orders"], new_notices, config)
-    bills = materialize(spark, bills, out, "shop_bills")
+    if batch_id is None:
+        linked = reconcile.link_payments(t["shop_bills"], payments, config)
+        bills = reconcile.mark_bills_paid(linked, t["web_orders"], new_notices, config)
+        bills = materialize(spark, bills, out, "shop_bills")
+    else:
+        bills = reconcile.changed_bills(t["shop_bills"], payments, t["web_orders"], new_notices, config)
+        bills = materialize(spark, bills.withColumn("batch", F.lit(batch_id).cast("long")), out, "changed_bills")
     events = materialize(
         spark, reconcile.order_status_events(new_notices, t["web_orders"], config), out, "order_status_events"
     )

@@ -19,6 +19,8 @@ from remitflow import schemas
 
 SEPARATORS = {"pay_ledger": ";", "refund_ledger": ";", "notice_ledger": "^", "receipt_items": "^"}
 CORRUPT = "_corrupt_record"
+#: About 100 MB of text.
+ROWS_PER_FILE = 1_000_000
 # A null marker that never occurs in staged text, so only an unquoted empty field is null.
 _NULL_MARK = "\u0001"
 
@@ -46,11 +48,15 @@ def staged_lines(df: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
     return df.select(F.concat_ws(sep, *fields).alias("value"))
 
 
-def write_staged(df: DataFrame, folder: str, table: str) -> str:
-    """Write ``table`` rows as staged UTF-8 text files in their own folder; no header."""
+def write_staged(df: DataFrame, folder: str, table: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``table`` rows as staged UTF-8 text files in their own folder; no header.
+
+    A value may hold line breaks, so a reader cannot start inside a file and takes each one
+    in a single task; files of at most ``rows_per_file`` rows let many tasks read a large ledger.
+    """
     schema = schemas.TABLES[table]
     path = f"{folder.rstrip('/')}/{table}"
-    staged_lines(df, schema, SEPARATORS[table]).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    staged_lines(df, schema, SEPARATORS[table]).write.mode("errorifexists").option("lineSep", "\n").option("maxRecordsPerFile", rows_per_file).text(path)
     return path
 
 

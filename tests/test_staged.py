@@ -57,3 +57,12 @@ def test_a_line_that_does_not_fit_is_reported(spark, scratch_dir):
     rows, corrupt = read_staged(spark, scratch_dir, "receipt_items", os.path.join(scratch_dir, "parsed"))
     assert rows.count() == 2
     assert [r["_corrupt_record"] for r in corrupt.collect()] == ["9^not-a-number^x^1^1"]
+
+
+def test_many_tasks_read_a_ledger_of_many_rows(spark, scratch_dir):
+    rows = [(i, i, 'made-up\nname "^"', Decimal("1.000"), Decimal("2.00")) for i in range(1000)]
+    path = write_staged(spark.createDataFrame(rows, schemas.RECEIPT_ITEMS).coalesce(1), scratch_dir, "receipt_items", rows_per_file=100)
+    files = [name for name in os.listdir(path) if name.endswith(".txt")]
+    assert len(files) == 10
+    back, corrupt = read_staged(spark, scratch_dir, "receipt_items", os.path.join(scratch_dir, "parsed"))
+    assert sorted(map(tuple, back.collect())) == rows and corrupt.count() == 0
