@@ -82,15 +82,16 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> Dat
         .groupBy(F.col("row_key").alias("cut_key"))
         .agg(F.collect_set("numbered").alias("cut_lines"))
     )
-    kept = F.array_except(_numbered_lines(F.col("text")), "cut_lines")
+    cut = cuts["cut_lines"]
+    kept = F.array_except(_numbered_lines(F.col("text")), cut)
     rest = F.array_join(F.transform(kept, _without_number), "\n")
-    return documents.join(cuts, key == F.col("cut_key"), "left").select(
+    return documents.join(cuts, key == cuts["cut_key"], "left").select(
         *[
-            F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else documents[c]
+            F.when(cut.isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else documents[c]
             for c in documents.columns
         ],
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("cut_lines"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size(cut), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

@@ -417,13 +417,12 @@ def judge_quality(
         "language-limits",
     )
     made = ("bits_per_char", "max_bits", "accepted")
-    kept = [c for c in carry if c not in made]
+    scores = scored.select(F.col("row_key").alias("score_key"), per_char.alias("bits_per_char"))
+    accepted = limits["max_bits"].isNull() | (scores["bits_per_char"] <= limits["max_bits"])
     return (
-        documents.select(*dict.fromkeys([*kept, "lang"]), _row_key().alias("row_key"))
-        .join(scored.select("row_key", per_char.alias("bits_per_char")), "row_key")
-        .join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left")
-        .withColumn("accepted", F.col("max_bits").isNull() | (F.col("bits_per_char") <= F.col("max_bits")))
-        .select(*kept, *made)
+        documents.join(scores, _row_key() == scores["score_key"])
+        .join(limits, documents["lang"].eqNullSafe(limits["limit_lang"]), "left")
+        .select(*[documents[c] for c in carry if c not in made], scores["bits_per_char"], limits["max_bits"], accepted.alias("accepted"))
     )
 
 

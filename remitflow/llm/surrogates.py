@@ -3,9 +3,12 @@
 Each detected value gets a replacement derived from a secret key and the value
 itself, so one value has one replacement everywhere.  Letters stay letters of
 their script and case, digits stay digits, separators stay, and the parts that
-carry the kind of value (a title and a name's last letter with its gender, a
+carry the kind of value (a title, the last letter of a name with its gender, a
 card's or number's first digit, a top-level domain) are kept.  Two values never
 share a replacement, and no replacement is another real value.
+
+Names are replaced word by word, so a person is the same one with or without a first
+name or title, and also where a document later uses a word of the name alone.
 """
 
 from __future__ import annotations
@@ -47,12 +50,15 @@ KINDS = {
         r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)",
         head=r"^\(?\+?\d",
     ),
-    "name": Kind(rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?", head=r"^\S+ ", tail=r"\p{L}$"),
+    "name": Kind(rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?", tail=r"\p{L}$"),
 }
 ANY_KIND = "|".join(f"(?:{k.pattern})" for k in KINDS.values())
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 _MAX_ATTEMPTS = 50
+#: After every so many attempts a replacement is one character longer, as short forms may be used up.
+_LONGER_EVERY = 4
+_WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 
 
 def _kind_of(value: Column) -> Column:
@@ -88,7 +94,11 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     for name, form in KINDS.items():
         head = F.when(kind == name, F.regexp_extract(value, form.head, 0)).otherwise(head)
         tail = F.when(kind == name, F.regexp_extract(value, form.tail, 0)).otherwise(tail)
-    middle = F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
+    more = F.when(kind == "name", F.lower(tail)).when(kind.isin("email", "secret", "access_key"), "a").otherwise("0")
+    middle = F.concat(
+        F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail)),
+        F.repeat(more, F.floor(attempt / _LONGER_EVERY).cast("int")),
+    )
 
     def swap(char: Column, i: Column) -> Column:
         # Numbered without separators, so that all spellings of a value change alike.
@@ -132,9 +142,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data and secrets in ``text`` replaced, plus n_replaced and kinds.
 
     kinds lists the distinct kinds found, sorted and comma-joined.  The same value
-    (in any case and spacing) gets the same replacement in every document, different
-    values different ones.  Who lacks ``key`` cannot derive a replacement.  A null
-    text stays null; texts without such values are unchanged.
+    (in any case and spacing) and the same word of a name get the same replacement in every
+    document, different ones different ones.  A name is found by its title; from then on its
+    words count as names in the whole document, also where they mean something else.
+    Replacements grow longer where all short ones are taken.  Who lacks ``key`` cannot derive a
+    replacement.  A null text stays null; texts without such values are unchanged.
     """
     documents = documents.drop("n_replaced", "kinds")
     row_key = F.xxhash64("doc_id", "text")
@@ -142,8 +154,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         documents.select(row_key.alias("row_key"), F.regexp_extract_all("text", F.lit(ANY_KIND), 0).alias("values"))
         .where(F.size("values") > 0)
         .dropDuplicates(["row_key"])
-        .select("row_key", F.posexplode("values").alias("place", "value"))
-        .withColumn("kind", _kind_of(F.col("value")))
+        .select("row_key", F.posexplode("values").alias("place", "whole"))
+        .withColumn("kind", _kind_of(F.col("whole")))
+        .withColumn("title", F.when(F.col("kind") == "name", F.regexp_extract("whole", r"^\S+ ", 0)).otherwise(""))
+        .withColumn("parts", F.when(F.col("kind") == "name", F.split(F.substring("whole", F.length("title") + 1, F.length("whole")), " ")).otherwise(F.array("whole")))
+        .select("row_key", "place", "kind", "title", F.posexplode("parts").alias("part", "value"))
         .withColumn("plain", _plain(F.col("kind"), F.col("value")))
     )
     found = saved(documents.sparkSession, found, "found-values")
@@ -152,24 +167,36 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     swaps = (
         found.join(later, ["kind", "plain"], "left")
         .withColumn("swap", surrogate(F.col("kind"), F.col("value"), attempt, key))
+        .groupBy("row_key", "place", "kind", "title")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "swap", "value"))).alias("parts"))
+        .withColumn("swap", F.concat("title", F.array_join("parts.swap", " ")))
+        .withColumn("names", F.when(F.col("kind") == "name", F.transform("parts", lambda p: F.struct(p["value"], p["swap"]))))
         .groupBy(F.col("row_key").alias("swap_key"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "swap", "kind"))).alias("swaps"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "swap", "kind"))).alias("swaps"),
+            F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+        )
     )
-    rests = F.split("text", ANY_KIND)
+    swapped, names = swaps["swaps"], swaps["names"]
+
+    def without_names(rest: Column) -> Column:
+        words = F.transform(F.split(rest, _WORD_EDGE), lambda word: F.coalesce(F.try_element_at(names, word), word))
+        return F.when(F.size(names) == 0, rest).otherwise(F.array_join(words, ""))
+
     joined = F.array_join(
         F.transform(
-            F.arrays_zip(rests.alias("rest"), F.col("swaps.swap").alias("swap")),
-            lambda x: F.concat(x["rest"], F.coalesce(x["swap"], F.lit(""))),
+            F.arrays_zip(F.split("text", ANY_KIND).alias("rest"), swapped["swap"].alias("swap")),
+            lambda x: F.concat(without_names(x["rest"]), F.coalesce(x["swap"], F.lit(""))),
         ),
         "",
     )
-    return documents.join(swaps, row_key == F.col("swap_key"), "left").select(
+    return documents.join(swaps, row_key == swaps["swap_key"], "left").select(
         *[
-            F.when(F.col("swaps").isNull(), F.col("text")).otherwise(joined).alias("text") if c == "text" else documents[c]
+            F.when(swapped.isNull(), F.col("text")).otherwise(joined).alias("text") if c == "text" else documents[c]
             for c in documents.columns
         ],
-        F.coalesce(F.size("swaps"), F.lit(0)).cast("long").alias("n_replaced"),
-        F.coalesce(F.array_join(F.array_sort(F.array_distinct("swaps.kind")), ","), F.lit("")).alias("kinds"),
+        F.coalesce(F.size(swapped), F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce(F.array_join(F.array_sort(F.array_distinct(swapped["kind"])), ","), F.lit("")).alias("kinds"),
     )
 
 

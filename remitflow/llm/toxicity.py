@@ -167,7 +167,7 @@ class Tagger:
 
 
 def _windows(tagger_forms: list[bytes]):
-    """Stretches of words around each telling word: features and tags, flat."""
+    """Stretches of words around each telling word: features and tags, flat; a short text is filled up with plain words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger, width = Tagger(tagger_forms), 2 * REACH + 1
@@ -180,9 +180,10 @@ def _windows(tagger_forms: list[bytes]):
                     seen = {w: tagger.features(w) for w in set(words)}
                     last = -width
                     for i, word in enumerate(words):
-                        if seen[word] and i - last > REACH and len(words) >= width:
-                            last, start = i, min(max(0, i - REACH), len(words) - width)
+                        if seen[word] and i - last > REACH:
+                            last, start = i, max(0, min(i - REACH, len(words) - width))
                             rows = [seen[w] for w in words[start : start + width]]
+                            rows += [[]] * (width - len(rows))
                             flat = [x for r in rows for x in (r + [_PAD] * slots)[:slots]]
                             out.append(flat + [int(bool(toxic and r)) for r in rows])
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], ["window"])
@@ -220,8 +221,8 @@ def train(spark: SparkSession, labelled: DataFrame) -> Tagger:
         found = labelled.mapInArrow(_windows(forms), "window array<long>")
         rows = found.orderBy(F.xxhash64("window")).limit(TRAINING_WINDOWS).collect()
         width = 2 * REACH + 1
-        data = np.array([r.window for r in rows], np.int64).reshape(len(rows), -1)
-        if len(data):
+        if rows:
+            data = np.array([r.window for r in rows], np.int64)
             tagger.fit(data[:, :-width].reshape(len(data), width, -1), data[:, -width:])
     return tagger
 

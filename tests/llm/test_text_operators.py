@@ -151,6 +151,50 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[3:] == texts[3:]
 
 
+def test_surrogates_of_names(spark):
+    # Made-up people: one named in several ways, and more short names than there are short replacements.
+    text = "Mr. John Smith met Dr. Smith. Later Smith, JOHN and Mr. Smith left Smithville."
+    rows = [(i, f"Mr. {chr(65 + i)}i", "a", "b") for i in range(26)] + [(99, text, "a", "b"), (98, "Smith alone", "a", "b")]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id int, text string, swaps string, names string"), "k").collect()}
+    name = re.fullmatch(r"Mr\. (\w+n) (\w+h) met Dr\. (\w+)\. Later (\w+), JOHN and Mr\. (\w+) left Smithville\.", got[99])
+    assert name and len({name[i] for i in (2, 3, 4, 5)}) == 1 and "Smith" != name[2] and got[98] == "Smith alone"
+    short = [got[i] for i in range(26)]
+    assert len(set(short)) == 26 and not set(short) & {r[1] for r in rows} and all(re.fullmatch(r"Mr\. [A-Z][a-z]*i", s) for s in short)
+
+
+def test_columns_that_clash_with_inner_names(spark):
+    names = ("cut_lines", "cut_key", "line", "n_lines", "swaps", "swap_key", "row_key", "score_key", "kept_key", "accepted", "n_words", "contaminated", "max_bits")
+    rows = [(i, f"own line {i}\nshared line", "en", f"site{i}", *names) for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    assert boilerplate.remove_shared_lines(df).where("n_removed = 1").count() == 5
+    assert surrogates.replace_personal_data(df, "k").count() == 6
+    labels = spark.createDataFrame([(i, 1) for i in range(6)], "doc_id long, quality int")
+    assert quality.judge_quality(df, labels, carry=("doc_id", "row_key", "score_key")).count() == 6
+
+
+def test_pipeline_stages_keep_all_columns(spark, sf_small):
+    names = ("n_lines", "accepted", "n_words", "kept_key", "row_key", "other")
+    few = spark.read.parquet(f"{sf_small}/documents.parquet").limit(60)
+    docs = few.select("*", *[few["doc_id"].cast("string").alias(n) for n in names]).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all(r[n] == str(r.doc_id) for r in found for n in names)
+        assert stage(spark, docs.where("false"), sf_small).collect() == []
+
+
+def test_toxicity_learns_from_short_texts(spark):
+    # Made-up comments of a few words; one invented word marks the toxic ones.
+    random = np.random.default_rng(8)
+    calm = [f"{a}{b}" for a in ("ba", "ko", "ri", "tu", "me") for b in ("lan", "der", "sim", "fot", "gel", "nuk", "par", "vos")]
+    rows = [(i, " ".join([calm[random.integers(40)], "grobzak" if i % 2 else "friend", *random.choice(calm, 3)])) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows + [(-1, ""), (-2, None)], "doc_id long, text string")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert len(got) == 602 and all(got[i] == i % 2 for i, _ in rows) and got[-1] == got[-2] == 0
+
+
 def test_quality_sees_word_order(spark):
     # Made-up words that begin and end alike, so that only whole words tell their order.
     words = [f"kan{x}nok" for x in "bcdfghjlmprst"]
