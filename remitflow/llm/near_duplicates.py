@@ -69,37 +69,40 @@ def _needed(size: np.ndarray) -> np.ndarray:
 _DEALT = "bucket int, part long, docs binary, sizes binary, tokens binary, common binary, own binary"
 
 
-def _deal(docs: np.ndarray, tokens: np.ndarray, owner: np.ndarray, buckets: int, part: int = 0, common=(), own=()) -> pa.RecordBatch:
-    """Shingles of a few documents by bucket: one row a bucket, in the documents' order.
-
-    ``part`` numbers these documents, for putting their buckets' results together.
-    ``common`` shingles go along without an owner; ``own`` is sent once, to any bucket.
-    A bucket sees 32 bits of a hash besides its own number: a rare chance match only
-    lets a document through to the exact comparison.
+def _deal(docs: np.ndarray, tokens: np.ndarray, owner: np.ndarray, buckets: int, part: int = 0, common=(), own=b"") -> pa.RecordBatch:
+    """Shingles of a few documents by bucket, in the documents' order: one row for each bucket that has any.
+
+    A row names only the documents that have shingles in its bucket, so what is sent grows
+    with the shingles and not with the number of buckets.  ``part`` numbers these documents,
+    for putting their buckets' results together.  ``common`` shingles go along without an
+    owner; ``own`` is sent once, to any bucket.  A bucket sees 32 bits of a hash besides its
+    own number: a rare chance match only lets a document through to the exact comparison.
     """
     def by_bucket(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
+        bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
-
-    order, cuts = by_bucket(tokens)
-    others, other_cuts = by_bucket(np.asarray(common, np.uint64))
-    low, owner, shared = tokens.astype(np.uint32)[order], owner[order], np.asarray(common, np.uint64).astype(np.uint32)[others]
-    rows = [
-        (
-            b,
-            part,
-            docs.tobytes(),
-            np.bincount(owner[cuts[b] : cuts[b + 1]], minlength=len(docs)).astype(np.int32).tobytes(),
-            low[cuts[b] : cuts[b + 1]].tobytes(),
-            shared[other_cuts[b] : other_cuts[b + 1]].tobytes(),
-            np.asarray(own, np.int32).tobytes() if b == part % buckets else b"",
+        return order, bucket[order]
+
+    common = np.asarray(common, np.uint64)
+    (order, bucket), (others, other_bucket) = by_bucket(tokens), by_bucket(common)
+    low, owner, shared = tokens.astype(np.uint32)[order], owner[order], common.astype(np.uint32)[others]
+    home = part % buckets
+    filled = np.unique(np.concatenate([bucket, other_bucket, np.full(int(bool(own)), home)]))
+    rows = []
+    for b, start, stop, first, last in zip(
+        filled.tolist(),
+        np.searchsorted(bucket, filled), np.searchsorted(bucket, filled, "right"),
+        np.searchsorted(other_bucket, filled), np.searchsorted(other_bucket, filled, "right"),
+        strict=True,
+    ):
+        present, sizes = np.unique(owner[start:stop], return_counts=True)
+        rows.append(
+            (b, part, docs[present].tobytes(), sizes.astype(np.int32).tobytes(), low[start:stop].tobytes(), shared[first:last].tobytes(), own if b == home else b"")
         )
-        for b in range(buckets)
-    ]
     types = [pa.int32(), pa.int64()] + [pa.binary()] * 5
     names = [c.split()[0] for c in _DEALT.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def _joined(values: pd.Series, kind: type) -> np.ndarray:
@@ -120,16 +123,15 @@ def _deal_texts(buckets: int):
                 # Shingles that repeat right here are settled; other places need to see them only once.
                 repeats = times[place] > 1
                 settled = np.bincount(owner[repeats], minlength=len(sets))
-                yield _deal(
-                    piece.column("row_key").to_numpy(), found[place[~repeats]], owner[~repeats], buckets, part,
-                    common=found[times > 1], own=np.append(size, settled),
-                )
+                own = np.stack([piece.column("row_key").to_numpy(), size, settled]).tobytes()
+                places_here = np.arange(len(sets), dtype=np.int32)
+                yield _deal(places_here, found[place[~repeats]], owner[~repeats], buckets, part, common=found[times > 1], own=own)
 
     return run
 
 
 def _count_repeated(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Per part: how many of each document's shingles in this bucket occur elsewhere."""
+    """Per part: how many of its documents' shingles in this bucket occur elsewhere."""
     tokens = _joined(bucket["tokens"], np.uint32)
     _, place, times = np.unique(
         np.concatenate([tokens, *(np.unique(np.frombuffer(c, np.uint32)) for c in bucket["common"])]),
@@ -137,18 +139,21 @@ def _count_repeated(bucket: pd.DataFrame) -> pd.DataFrame:
         return_counts=True,
     )
     repeated = np.append(0, np.cumsum(times[place[: len(tokens)]] > 1))
-    ends = np.cumsum(_joined(bucket["sizes"], np.int32))
-    counts = (repeated[ends] - repeated[np.append(0, ends[:-1])]).astype(np.int32)
-    cuts = np.cumsum([len(d) // 8 for d in bucket["docs"]])[:-1]
+    sizes = _joined(bucket["sizes"], np.int32)
+    ends = np.cumsum(sizes)
+    counts = (repeated[ends] - repeated[ends - sizes]).astype(np.int32)
+    cuts = np.cumsum([len(d) // 4 for d in bucket["docs"]])[:-1]
     return pd.DataFrame(
         {"part": bucket["part"], "docs": bucket["docs"], "counts": [c.tobytes() for c in np.split(counts, cuts)], "own": bucket["own"]}
     )
 
 
 def _sum_parts(part: pd.DataFrame) -> pd.DataFrame:
-    counts = sum(np.frombuffer(c, np.int32) for c in part["counts"])
-    size, settled = np.frombuffer(max(part["own"], key=len), np.int32).reshape(2, -1)
-    return pd.DataFrame({"row_key": np.frombuffer(part["docs"].iloc[0], np.int64), "n_shingles": size, "repeated": settled + counts})
+    keys, size, settled = np.frombuffer(max(part["own"], key=len), np.int64).reshape(3, -1)
+    repeated = settled.copy()
+    for docs, counts in zip(part["docs"], part["counts"], strict=True):
+        repeated[np.frombuffer(docs, np.int32)] += np.frombuffer(counts, np.int32)
+    return pd.DataFrame({"row_key": keys, "n_shingles": size, "repeated": repeated})
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +185,7 @@ def _deal_sets(buckets: int):
                 # What a group can still share in buckets that do not report it.
                 unseen = np.bincount(cell // buckets, _needed(n) - 1, len(sets))
                 least = _needed(np.array([len(s) for s in sets])) - unseen.astype(np.int64)
-                docs = np.stack([docs, batch.column("group").to_numpy(), least], axis=1).ravel()
-                owner = owner * 3
+                docs = np.stack([docs, batch.column("group").to_numpy(), least], axis=1)
             if len(sets):
                 yield _deal(docs, np.concatenate(sets), owner, buckets)
 
@@ -190,7 +194,7 @@ def _deal_sets(buckets: int):
 
 def _owners(bucket: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     docs, sizes = _joined(bucket["docs"], np.int64), _joined(bucket["sizes"], np.int32)
-    return docs, sizes, np.repeat(np.arange(len(docs)), sizes)
+    return docs, sizes, np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _find_leaders(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -217,7 +221,7 @@ def _bound_overlaps(bucket: pd.DataFrame) -> pd.DataFrame:
     most they may have had.  Groups of other sizes are left out.
     """
     values, sizes, owner = _owners(bucket)
-    docs, groups, least, sizes, owner = values[::3], values[1::3], values[2::3], sizes[::3], owner // 3
+    docs, groups, least = values.reshape(-1, 3).T
     _, token = np.unique(_joined(bucket["tokens"], np.uint32), return_inverse=True)
     names, group = np.unique(groups, return_inverse=True)
     cells = np.unique(token * len(names) + group[owner])  # the matrix: shingles and groups that have them

@@ -131,6 +131,39 @@ def test_nearest_vectors(spark):
     assert set(map(tuple, nearest.nearest_vectors(df, every=20, k=5).collect())) == want
 
 
+def test_dealt_shingles_do_not_grow_with_the_buckets():
+    random = np.random.default_rng(6)
+    tokens, owner = random.integers(0, 2**64, 40_000, dtype=np.uint64), np.sort(random.integers(0, 90, 40_000))
+    for buckets in (1, 31, 1_800, 100_000):
+        dealt = near_duplicates._deal(np.arange(90, dtype=np.int32), tokens, owner, buckets, 7, tokens[:100], b"keys")
+        assert sum(len(v.as_py()) for c in dealt.columns[2:] for v in c) <= 12 * len(tokens) + 4 * 100 + 4
+        assert b"".join(dealt.column("own").to_pylist()) == b"keys"
+
+
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
+    # Made-up texts in families of similar ones, over many small buckets.
+    monkeypatch.setattr(near_duplicates, "BUCKET_BYTES", 2_000)
+    random = np.random.default_rng(9)
+    texts = []
+    for family in range(12):
+        words = [f"w{x}" for x in random.integers(0, 3_000, 80)]
+        for _ in range(6):
+            words = [w if random.random() > 0.012 else f"x{random.integers(99)}" for w in words]
+            texts.append(" ".join(words))
+    texts += [texts[0], "", None, "two words", "TWO  words"]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set() for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert 12 < len(set(group)) < 60
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_near_duplicates(df).collect()} == want
+
+
 def test_shared_lines_stay_once(spark):
     rows = [(i, f"own line {i}\n shared line\nshared line", f"site{i}") for i in range(6)] + [(9, None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
