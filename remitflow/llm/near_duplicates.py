@@ -94,7 +94,7 @@ def _deal(docs: np.ndarray, tokens: np.ndarray, owner: np.ndarray, buckets: int,
         np.searchsorted(bucket, filled), np.searchsorted(bucket, filled, "right"),
         np.searchsorted(other_bucket, filled), np.searchsorted(other_bucket, filled, "right"),
         strict=True,
-    ):
+    ):
         present, sizes = np.unique(owner[start:stop], return_counts=True)
         rows.append(
             (b, part, docs[present].tobytes(), sizes.astype(np.int32).tobytes(), low[start:stop].tobytes(), shared[first:last].tobytes(), own if b == home else b"")

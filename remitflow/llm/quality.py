@@ -197,7 +197,7 @@ def train_spelling(spark: SparkSession, trusted: DataFrame) -> np.ndarray:
     shares = grams.join(totals, ["size", "context"]).select(
         "size", "gram", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
         "context", (F.col("spare") / F.col("total")).alias("spare"),
-    )
+    )
     rows = shares.toPandas()
     chance = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
     for size in range(1, ORDER + 1):
@@ -298,7 +298,7 @@ def _deal(buckets: int, spelling):
                     (b, part, docs, sizes[b].tobytes(), low[cuts[b] : cuts[b + 1]].tobytes(), times[cuts[b] : cuts[b + 1]].tobytes(),
                      own if b == part % buckets else b"")
                     for b in range(buckets)
-                ]
+                ]
                 names = [c.split()[0] for c in _DEALT.split(", ")]
                 types = [pa.int32(), pa.int64()] + [pa.binary()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)

@@ -176,6 +176,6 @@ def group_spellings(documents: DataFrame) -> DataFrame:
             F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.fewer")).alias("form_n"),
         ),
         "word-forms",
-    )
+    )
     roots = _last_forms(spark, judged.where("form is not null"))
     return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

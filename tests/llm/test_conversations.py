@@ -49,7 +49,7 @@ def _expected(rows):
         *(faults.count(f) for f in ("blank", "duplicate", "truncated")),
         sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:])),
         cost, edits, hashlib.sha256("\n".join(done).encode()).hexdigest(),
-    )
+    )
 
 
 def test_conversations_equal_an_exhaustive_search(spark):

@@ -12,7 +12,7 @@ STORY = " ".join(f"word{i} of a made-up story" for i in range(300))
 TEXTS = [
     (5, STORY), (2, STORY.upper()), (3, STORY.replace("word7 ", "other ")), (4, None), (6, ""), (7, " \n "), (8, "one Two"),
     (9, "one\ttwo"), (9, "one\ttwo"), (None, STORY + " end"), (10, "x " * 5000), (11, "é é a b c d"), (None, "alone"), (12, "a\x85b c"),
-]
+]
 
 
 def _plain(text):
@@ -62,7 +62,7 @@ def test_near_pairs(bins):
     want = [
         (i, j) for i in range(len(prints)) for j in range(i + 1, len(prints))
         if bin_of[i] == bin_of[j] and int(prints[i] ^ prints[j]).bit_count() <= 3
-    ]
+    ]
     assert sorted(got) == want
 
 

@@ -20,7 +20,7 @@ STORY = " ".join(f"w{i} of the long story" for i in range(60))
 TEXTS = [
     (1, STORY), (2, STORY), (3, STORY.replace("w7 ", "changed ")), (4, None), (5, ""), (6, "  \n "), (7, "Two words"),
     (8, "two WORDS"), (8, "two WORDS"), (None, STORY + " at last"), (9, "é" * 40 + STORY[100:400] + "é" * 40), (10, "x " * 4000),
-]
+]
 SCHEMA = "doc_id long, text string, lang string, source string, n_hit string"
 
 
