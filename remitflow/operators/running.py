@@ -26,7 +26,7 @@ def running_totals(spark: SparkSession, rows: DataFrame, group: str, order: Sequ
         F.col("_part").alias("_p"), "_group",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
-    )
+    )
     here = Window.partitionBy("_part", group).orderBy(*order)
     so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = ranged.withColumn("_no", F.row_number().over(here)).withColumn("_so_far", F.coalesce(F.sum(value).over(so_far), F.lit(0)))

@@ -37,7 +37,7 @@ def payment_overview(payments: DataFrame, refunds: DataFrame, notices: DataFrame
         "order_id", one.alias("bills"),
         (F.col("payment_system_id") == config.payment_system_id).cast("int").alias("linked_bills"),
         (F.col("status") >= config.paid_status).cast("int").alias("paid_bills"),
-    )
+    )
     parts = [
         payments.select("order_id", one.alias("payments"), F.col("amount").alias("paid"), F.col("net_amount").alias("net")),
         _refunds_by_order(payments, refunds),
@@ -150,7 +150,7 @@ def provider_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     refunds = t["refund_ledger"].select(
         F.lit("refund").alias("kind"), "txn_id", "currency", F.col("refund_ts").alias("posted_at"),
         (-F.col("amount")).cast("decimal(18,2)").alias("change"),
-    )
+    )
     order = (F.asc_nulls_last("posted_at"), F.asc("kind"), F.asc("txn_id"))
     posted = running_totals(spark, payments.unionByName(refunds), "currency", order, "change")
     return posted.withColumnsRenamed({"row_no": "posting_no", "total": "balance"})

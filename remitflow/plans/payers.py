@@ -42,7 +42,7 @@ def payer_identities(spark: SparkSession, tables_dir: str, out_dir: str | None =
     by_account = _accounts(payments).groupBy("email", "account").agg(
         F.min("txn_id").alias("txn_id"), F.count("*").alias("payments"), F.sum("amount").alias("amount"),
         F.min("payment_ts").alias("first_ts"), F.max("payment_ts").alias("last_ts"),
-    )
+    )
     payers = identify_payers(spark, payments, out)
     same = payers["email"].eqNullSafe(by_account["email"]) & payers["account"].eqNullSafe(by_account["account"])
     return by_account.join(payers.select("email", "account", "payer"), same).groupBy("payer").agg(
