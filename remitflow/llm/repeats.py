@@ -2,10 +2,12 @@
 
 A passage is a string of PASSAGE_BYTES bytes.  Every passage has an anchor, the
 20 bytes in it with the smallest hash, so equal passages have equal anchors at
-equal places.  Only the surroundings of anchors that several documents share can
-hold repeated passages; those are dealt out by anchor, suffix-sorted with a
-difference cover, and neighbours in that order with a common prefix of
-PASSAGE_BYTES are the repeated passages.
+equal places.  The passages of one anchor form a slice of text.  Hashes of anchors
+and slices, dealt out by anchor, settle most cases: an anchor that one document has
+repeats nothing, and a slice that a smaller doc_id has too goes as a whole.  Only
+where one anchor stands in different slices is their text compared: it is
+suffix-sorted with a difference cover, and neighbours in that order with a common
+prefix of PASSAGE_BYTES are repeated passages.
 """
 
 from __future__ import annotations
@@ -28,13 +30,19 @@ ANCHOR_BYTES = 20
 #: Bytes of text whose anchors one task compares, and bytes suffix-sorted at once on average.
 BUCKET_BYTES = 24 << 20
 SORTED_BYTES = 2 << 20
+#: Above this many bytes of different slices, an anchor's passages are dealt out one by one.
+CROWDED_BYTES = 4 << 20
+
+#: What becomes of a slice: it stays, goes as a whole, or is compared with others.
+WHOLE, COMPARED = 1, 2
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-_ANCHORS = "bucket int, docs binary, sizes binary, anchors binary, places binary"
+_INVERSE = np.uint64(pow(int(_ODD[0]), -1, 1 << 64))
+_ANCHORS = "bucket int, row_keys binary, doc_ids binary, sizes binary, anchors binary, slices binary"
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of passages with one anchor: text, first and last passage start, anchor hash."""
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Slices, the runs of passages with one anchor: text, first and last passage start, hashes of anchor and slice."""
     lengths = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(lengths) - lengths
     data = b"".join(texts) + bytes(PASSAGE_BYTES + 32)
@@ -62,73 +70,113 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     opens = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (passages[1:] != passages[:-1] + 1))[: len(place)])
     text = np.searchsorted(starts, passages[opens], "right") - 1
     first, last = passages[opens], passages[np.append(opens[1:], len(passages))[: len(opens)] - 1]
-    return text, first - starts[text], last - starts[text], hashes[place[opens]]
+    # A slice's hash sums those of all its 20 bytes, each times a power by its place in the slice.
+    powers = np.full(n, _ODD[0])
+    powers[0] = 1
+    sums = np.append(np.uint64(0), np.cumsum(hashes * np.cumprod(powers, out=powers)))
+    powers[:] = _INVERSE
+    powers[0] = 1
+    slices = (sums[last + window] - sums[first]) * np.cumprod(powers, out=powers)[first]
+    return text, first - starts[text], last - starts[text], hashes[place[opens]], slices
+
+
+def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    return ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
 def _deal_anchors(buckets: int):
+    """Each piece's slices by their anchors' buckets, one row for each bucket that gets any."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                docs = piece.column("row_key").to_numpy()
-                text, first, _, anchor = anchors(texts_of(piece.column("text")))
-                bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
+                row_keys, doc_ids = (piece.column(c).to_numpy() for c in ("row_key", "doc_id"))
+                text, _, _, anchor, slices = anchors(texts_of(piece.column("text")))
+                bucket = _bucket(anchor, buckets)
                 order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                filled, cuts = np.unique(bucket[order], return_index=True)
                 rows = []
-                for b in range(buckets):
-                    mine = order[cuts[b] : cuts[b + 1]]
-                    sizes = np.bincount(text[mine], minlength=len(docs)).astype(np.int32)
-                    rows.append((b, docs[sizes > 0].tobytes(), sizes[sizes > 0].tobytes(), anchor[mine].astype(np.uint32).tobytes(), first[mine].astype(np.uint32).tobytes()))
-                types = [pa.int32()] + [pa.binary()] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                    [c.split()[0] for c in _ANCHORS.split(", ")],
-                )
+                for b, mine in zip(filled.tolist(), np.split(order, cuts[1:]), strict=False):
+                    present, sizes = np.unique(text[mine], return_counts=True)
+                    parts = (row_keys[present], doc_ids[present], sizes.astype(np.int32), anchor[mine].astype(np.uint32), slices[mine])
+                    rows.append((b, *(p.tobytes() for p in parts)))
+                names = [c.split()[0] for c in _ANCHORS.split(", ")]
+                columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 5, strict=True)], names)
 
     return run
 
 
-def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Per document, the places of its anchors that other documents have too."""
-    docs, sizes = (np.frombuffer(b"".join(bucket[c]), t) for c, t in (("docs", np.int64), ("sizes", np.int32)))
-    anchor, places = (np.frombuffer(b"".join(bucket[c]), np.uint32) for c in ("anchors", "places"))
-    order = np.argsort(anchor, kind="stable")
-    opens = np.append(True, anchor[order[1:]] != anchor[order[:-1]])[: len(anchor)]
-    owner, first = np.repeat(docs, sizes)[order], np.flatnonzero(opens)
-    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(anchor) else opens
-    shared = np.zeros(len(anchor), bool)
-    shared[order] = several[np.cumsum(opens) - 1]
-    kept = np.append(0, np.cumsum(shared))
+def _judge_slices(bucket: pd.DataFrame) -> pd.DataFrame:
+    """What becomes of each document's slices in this bucket, in their order; documents that keep all are left out."""
+    kinds = {"row_keys": np.int64, "doc_ids": np.int64, "sizes": np.int32, "anchors": np.uint32, "slices": np.uint64}
+    row_keys, doc_ids, sizes, anchor, slices = (np.frombuffer(b"".join(bucket[c]), t) for c, t in kinds.items())
+    doc = np.repeat(doc_ids, sizes)
+    order = np.lexsort((slices, anchor))
+    anchor, slices, doc = anchor[order], slices[order], doc[order]
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    new_slice = new_anchor | np.append(True, slices[1:] != slices[:-1])
+    of_anchor, of_slice = np.cumsum(new_anchor) - 1, np.cumsum(new_slice) - 1
+    first, opens = np.minimum.reduceat(doc, np.flatnonzero(new_slice)), np.flatnonzero(new_anchor)
+    several = np.minimum.reduceat(doc, opens) != np.maximum.reduceat(doc, opens)
+    several &= np.add.reduceat(new_slice, opens, dtype=np.int64) > 1
+    fate = np.empty(len(doc), np.uint8)
+    fate[order] = np.where(doc > first[of_slice], WHOLE, np.where(several[of_anchor], COMPARED, 0))
     ends = np.cumsum(sizes)
-    counts = kept[ends] - kept[ends - sizes]
-    some = counts > 0
-    return pd.DataFrame({"row_key": docs[some], "places": [p.tobytes() for p in np.split(places[shared], np.cumsum(counts[some])[:-1])] if some.any() else []})
+    some = np.flatnonzero(np.add.reduceat(fate, ends - sizes, dtype=np.int64))
+    return pd.DataFrame(
+        {"row_key": row_keys[some], "bucket": bucket["bucket"].iloc[0], "fates": [fate[e - n : e].tobytes() for e, n in zip(ends[some], sizes[some], strict=True)]}
+    )
 
 
-def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each shared anchor: all passages that have it."""
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            texts = texts_of(piece.column("text"))
-            text, first, last, anchor = anchors(texts)
-            chosen = [np.frombuffer(b"".join(p), np.uint32).astype(np.int64) for p in piece.column("places").to_pylist()]
-            wanted = np.concatenate([(i << 40) | c for i, c in enumerate(chosen)])
-            mine = np.flatnonzero(np.isin(text << 40 | first, wanted))
-            rows = text[mine]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column("row_key").take(pa.array(rows)),
-                    piece.column("doc_id").take(pa.array(rows)),
-                    pa.array(first[mine], pa.int64()),
-                    pa.array(anchor[mine].view(np.int64)),
-                    pa.array([texts[t][a : b + PASSAGE_BYTES] for t, a, b in zip(rows.tolist(), first[mine].tolist(), last[mine].tolist(), strict=True)], pa.binary()),
-                ],
-                ["row_key", "doc_id", "start", "anchor", "slice"],
-            )
+def _spans(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The owners of some ranges and each one's ranges, merged and packed; ranges are in order."""
+    if not len(owner):
+        return owner, []
+    opens = np.append(True, (owner[1:] != owner[:-1]) | (begin[1:] > end[:-1]))
+    owner, packed = owner[opens], np.stack([begin[opens], end[np.append(opens[1:], True)]], axis=1).astype("<u4")
+    owners, cuts = np.unique(owner, return_index=True)
+    return owners, [packed[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(packed)], strict=True)]
 
 
-def _first_documents(group: pd.DataFrame) -> pd.DataFrame:
-    """For each slice, the smallest doc_id that has each of its passages, among all slices of the group."""
+def _apply_fates(buckets: int):
+    """Ranges that go (``gone``, a row for each document) and slices to compare (``slice``, a row each)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                texts = texts_of(piece.column("text"))
+                text, first, last, anchor, _ = anchors(texts)
+                judged = piece.column("judged")
+                places, fates = judged.flatten().field("bucket").to_numpy(), judged.flatten().field("fates").to_pylist()
+                cell = np.repeat(np.arange(len(texts)), judged.value_lengths().to_numpy()) * buckets + places
+                # Rows that repeat were judged alike, so the first judgement of each is enough.
+                cell, one = np.unique(cell, return_index=True)
+                own = text * buckets + _bucket(anchor, buckets)
+                order = np.argsort(own, kind="stable")
+                fate = np.zeros(len(text), np.uint8)
+                fate[order[np.isin(own[order], cell)]] = np.frombuffer(b"".join([fates[i] for i in one]), np.uint8)
+                whole, compared = np.flatnonzero(fate == WHOLE), np.flatnonzero(fate == COMPARED)
+                owners, gone = _spans(text[whole], first[whole], last[whole] + PASSAGE_BYTES)
+                cut = [texts[t][a:b] for t, a, b in zip(text[compared].tolist(), first[compared].tolist(), (last[compared] + PASSAGE_BYTES).tolist(), strict=True)]
+                rows = pa.array(np.append(owners, text[compared]).astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        piece.column("row_key").take(rows),
+                        piece.column("doc_id").take(rows),
+                        pa.array(gone + [None] * len(cut), pa.binary()),
+                        pa.array(np.append(np.zeros(len(gone), np.int64), first[compared])),
+                        pa.array(np.append(np.zeros(len(gone), np.int64), anchor[compared].view(np.int64))),
+                        pa.array([None] * len(gone) + cut, pa.binary()),
+                    ],
+                    ["row_key", "doc_id", "gone", "start", "anchor", "slice"],
+                )
+
+    return run
+
+
+def _compare_slices(group: pd.DataFrame) -> pd.DataFrame:
+    """The ranges of these slices whose passages a smaller doc_id has in another one."""
     slices, sizes = group["slice"].tolist(), group["slice"].str.len().to_numpy()
     text = np.frombuffer(b"\0".join(slices), np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -145,24 +193,28 @@ def _first_documents(group: pd.DataFrame) -> pd.DataFrame:
     for i in [*range(0, PASSAGE_BYTES - 7, 7), PASSAGE_BYTES - 7]:
         same &= packed[order[1:] + i] == packed[order[:-1] + i]
     run = np.append(0, np.cumsum(~same))
-    doc = group["first_doc"].to_numpy()[owner[order]]
+    doc = group["doc_id"].to_numpy()[owner[order]]
     least = np.minimum.reduceat(doc, np.flatnonzero(np.append(True, ~same)))[run]
-    found = np.empty(len(text), np.int64)
-    found[order] = least
-    return pd.DataFrame(
-        {"slice_key": group["slice_key"], "first_docs": [found[s : s + n - PASSAGE_BYTES + 1].tobytes() for s, n in zip(starts, sizes, strict=True)]}
-    )
+    found = np.sort(order[least < doc])
+    begin = found - starts[owner[found]] + group["start"].to_numpy()[owner[found]]
+    owners, gone = _spans(owner[found], begin, begin + PASSAGE_BYTES)
+    return pd.DataFrame({"row_key": group["row_key"].to_numpy()[owners], "gone": gone})
 
 
-def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice, the starts of passages that a smaller doc_id has."""
+def _pack_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        first, own, start = batch.column("first_docs").to_pylist(), batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()
-        found = [(np.flatnonzero(np.frombuffer(f, np.int64) < d) + s).astype(np.uint32) for f, d, s in zip(first, own, start, strict=True)]
-        some = np.flatnonzero([len(x) for x in found])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row_key").take(pa.array(some)), pa.array([found[i].tobytes() for i in some], pa.binary())], ["row_key", "starts"]
-        )
+        begin = batch.column("begin").to_numpy()
+        gone = [r.tobytes() for r in np.stack([begin, begin + PASSAGE_BYTES], axis=1).astype("<u4")]
+        yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(gone, pa.binary())], ["row_key", "gone"])
+
+
+def _compare_passages(slices: DataFrame) -> DataFrame:
+    """As ``_compare_slices``, for anchors in so many slices that only single passages can be dealt out."""
+    passages = slices.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("slice") - PASSAGE_BYTES))).select(
+        "row_key", "doc_id", (F.col("start") + F.col("i")).alias("begin"), F.expr(f"substring(slice, i + 1, {PASSAGE_BYTES})").alias("passage")
+    )
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    return passages.join(first, "passage").where("first_doc < doc_id").select("row_key", "begin").mapInArrow(_pack_passages, "row_key long, gone binary")
 
 
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -172,12 +224,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             out = []
-            for doc_id, text, starts in zip(piece.column("doc_id").to_pylist(), texts_of(piece.column("text")), piece.column("starts").to_pylist(), strict=True):
+            for doc_id, text, gone in zip(piece.column("doc_id").to_pylist(), texts_of(piece.column("text")), piece.column("gone").to_pylist(), strict=True):
                 kept, spans, removed = text, 0, 0
-                if starts:
-                    at = np.sort(np.frombuffer(b"".join(starts), np.uint32).astype(np.int64))
-                    opens = np.append(True, at[1:] > at[:-1] + PASSAGE_BYTES)
-                    begin, end = at[opens], at[np.append(opens[1:], True)] + PASSAGE_BYTES
+                if gone:
+                    begin, end = np.frombuffer(b"".join(gone), "<u4").reshape(-1, 2).astype(np.int64).T
+                    order = np.argsort(begin, kind="stable")
+                    begin, end = begin[order], np.maximum.accumulate(end[order])
+                    opens = np.append(True, begin[1:] > end[:-1])
+                    begin, end = begin[opens], end[np.append(opens[1:], True)]
                     kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(text)], strict=True))
                     spans, removed = len(begin), int((end - begin).sum())
                 out.append((doc_id, len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
@@ -199,41 +253,39 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     last = 2**63 - 1
     docs = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ranked = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(last)))
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
-    shared = (
-        docs.select("row_key", "text")
-        .mapInArrow(_deal_anchors(1 + size // BUCKET_BYTES), _ANCHORS)
+    buckets = 1 + size // BUCKET_BYTES
+    judged = (
+        ranked.mapInArrow(_deal_anchors(buckets), _ANCHORS)
         .groupBy("bucket")
-        .applyInPandas(_shared_anchors, "row_key long, places binary")
+        .applyInPandas(_judge_slices, "row_key long, bucket int, fates binary")
         .groupBy("row_key")
-        .agg(F.collect_list("places").alias("places"))
-    )
-    slices = saved(
-        spark,
-        docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(last)))
-        .join(shared, "row_key")
-        .mapInArrow(_cut_slices, "row_key long, doc_id long, start long, anchor long, slice binary")
-        .withColumn("slice_key", F.xxhash64("anchor", "slice")),
-        "shared-slices",
+        .agg(F.collect_list(F.struct("bucket", "fates")).alias("judged"))
     )
-    distinct = saved(
+    found = saved(
         spark,
-        slices.groupBy("slice_key").agg(F.min("doc_id").alias("first_doc"), F.first("anchor").alias("anchor"), F.first("slice").alias("slice")),
-        "distinct-slices",
+        ranked.join(judged, "row_key").mapInArrow(_apply_fates(buckets), "row_key long, doc_id long, gone binary, start long, anchor long, slice binary"),
+        "repeated-slices",
     )
-    volume = distinct.agg(F.sum(F.octet_length("slice")).alias("n")).first().n or 0
-    first = distinct.groupBy(F.pmod("anchor", F.lit(1 + volume // SORTED_BYTES)).alias("bucket")).applyInPandas(
-        _first_documents, "slice_key long, first_docs binary"
+    slices = found.where("slice is not null").drop("gone")
+    volume = slices.groupBy("anchor").agg(F.sum(F.octet_length("slice")).alias("n"))
+    total = volume.agg(F.sum("n").alias("n")).first().n or 0
+    crowded = saved(spark, volume.where(F.col("n") > CROWDED_BYTES).select("anchor"), "crowded-anchors")
+    compared = (
+        slices.join(crowded, "anchor", "left_anti")
+        .groupBy(F.pmod("anchor", F.lit(1 + total // SORTED_BYTES)).alias("bucket"))
+        .applyInPandas(_compare_slices, "row_key long, gone binary")
     )
-    starts = (
-        slices.select("row_key", "doc_id", "start", "slice_key")
-        .join(first, "slice_key")
-        .select("row_key", "doc_id", "start", "first_docs")
-        .mapInArrow(_repeated_starts, "row_key long, starts binary")
+    gone = (
+        found.where("gone is not null")
+        .select("row_key", "gone")
+        .unionByName(compared)
+        .unionByName(_compare_passages(slices.join(crowded, "anchor", "left_semi")))
         .groupBy("row_key")
-        .agg(F.collect_set("starts").alias("starts"))
+        .agg(F.collect_list("gone").alias("gone"))
     )
-    return docs.join(starts, "row_key", "left").select("doc_id", "text", "starts").mapInArrow(_remove, _RESULT)
+    return docs.join(gone, "row_key", "left").select("doc_id", "text", "gone").mapInArrow(_remove, _RESULT)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

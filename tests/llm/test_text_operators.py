@@ -37,7 +37,9 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("crowded_bytes", [repeats.CROWDED_BYTES, 60])
+def test_repeated_passages(docs, monkeypatch, crowded_bytes):
+    monkeypatch.setattr(repeats, "CROWDED_BYTES", crowded_bytes)
     rows = [(2**63 if i is None else i, (t or "").encode()) for i, t in TEXTS]
     want = []
     for doc, text in rows:
