@@ -30,6 +30,8 @@ ANCHOR_BYTES = 20
 #: Bytes of text whose anchors one task compares, and bytes suffix-sorted at once on average.
 BUCKET_BYTES = 24 << 20
 SORTED_BYTES = 2 << 20
+#: Bytes of text hashed at once, which take about 80 times their size in memory.
+HASHED_BYTES = 2 << 20
 #: Above this many bytes of different slices, an anchor's passages are dealt out one by one.
 CROWDED_BYTES = 4 << 20
 
@@ -70,6 +72,8 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     opens = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (passages[1:] != passages[:-1] + 1))[: len(place)])
     text = np.searchsorted(starts, passages[opens], "right") - 1
     first, last = passages[opens], passages[np.append(opens[1:], len(passages))[: len(opens)] - 1]
+    place = place[opens]
+    del least, passages
     # A slice's hash sums those of all its 20 bytes, each times a power by its place in the slice.
     powers = np.full(n, _ODD[0])
     powers[0] = 1
@@ -77,7 +81,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     powers[:] = _INVERSE
     powers[0] = 1
     slices = (sums[last + window] - sums[first]) * np.cumprod(powers, out=powers)[first]
-    return text, first - starts[text], last - starts[text], hashes[place[opens]], slices
+    return text, first - starts[text], last - starts[text], hashes[place], slices
 
 
 def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
@@ -89,7 +93,7 @@ def _deal_anchors(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", HASHED_BYTES):
                 row_keys, doc_ids = (piece.column(c).to_numpy() for c in ("row_key", "doc_id"))
                 text, _, _, anchor, slices = anchors(texts_of(piece.column("text")))
                 bucket = _bucket(anchor, buckets)
@@ -144,7 +148,7 @@ def _apply_fates(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", HASHED_BYTES):
                 texts = texts_of(piece.column("text"))
                 text, first, last, anchor, _ = anchors(texts)
                 judged = piece.column("judged")
