@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ WHOLE, COMPARED = 1, 2
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _INVERSE = np.uint64(pow(int(_ODD[0]), -1, 1 << 64))
-_ANCHORS = "bucket int, row_keys binary, doc_ids binary, sizes binary, anchors binary, slices binary"
+_ANCHORS = "bucket int, part long, row_keys binary, doc_ids binary, sizes binary, anchors binary, slices binary"
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -92,27 +94,31 @@ def _deal_anchors(buckets: int):
     """Each piece's slices by their anchors' buckets, one row for each bucket that gets any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for piece in pieces(batch, "text", HASHED_BYTES):
                 row_keys, doc_ids = (piece.column(c).to_numpy() for c in ("row_key", "doc_id"))
                 text, _, _, anchor, slices = anchors(texts_of(piece.column("text")))
+                # Of rows that repeat, one speaks for all.
+                once = np.isin(text, np.unique(row_keys, return_index=True)[1])
+                text, anchor, slices = text[once], anchor[once], slices[once]
                 bucket = _bucket(anchor, buckets)
                 order = np.argsort(bucket, kind="stable")
                 filled, cuts = np.unique(bucket[order], return_index=True)
-                rows = []
+                rows, part = [], next(parts)
                 for b, mine in zip(filled.tolist(), np.split(order, cuts[1:]), strict=False):
                     present, sizes = np.unique(text[mine], return_counts=True)
-                    parts = (row_keys[present], doc_ids[present], sizes.astype(np.int32), anchor[mine].astype(np.uint32), slices[mine])
-                    rows.append((b, *(p.tobytes() for p in parts)))
+                    packed = (row_keys[present], doc_ids[present], sizes.astype(np.int32), anchor[mine].astype(np.uint32), slices[mine])
+                    rows.append((b, part, *(p.tobytes() for p in packed)))
                 names = [c.split()[0] for c in _ANCHORS.split(", ")]
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 5, strict=True)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64()] + [pa.binary()] * 5, strict=True)], names)
 
     return run
 
 
 def _judge_slices(bucket: pd.DataFrame) -> pd.DataFrame:
-    """What becomes of each document's slices in this bucket, in their order; documents that keep all are left out."""
+    """What becomes of each document's slices in this bucket, in their order, without documents that keep all."""
     kinds = {"row_keys": np.int64, "doc_ids": np.int64, "sizes": np.int32, "anchors": np.uint32, "slices": np.uint64}
     row_keys, doc_ids, sizes, anchor, slices = (np.frombuffer(b"".join(bucket[c]), t) for c, t in kinds.items())
     doc = np.repeat(doc_ids, sizes)
@@ -126,10 +132,34 @@ def _judge_slices(bucket: pd.DataFrame) -> pd.DataFrame:
     several &= np.add.reduceat(new_slice, opens, dtype=np.int64) > 1
     fate = np.empty(len(doc), np.uint8)
     fate[order] = np.where(doc > first[of_slice], WHOLE, np.where(several[of_anchor], COMPARED, 0))
-    ends = np.cumsum(sizes)
-    some = np.flatnonzero(np.add.reduceat(fate, ends - sizes, dtype=np.int64))
+    some = np.add.reduceat(fate, np.cumsum(sizes) - sizes, dtype=np.int64) > 0
+    # Back to the rows they came in, one for each piece of the table.
+    docs = np.cumsum(bucket["row_keys"].str.len().to_numpy() // 8)[:-1]
+    kept_docs = np.append(0, np.cumsum(some))[docs]
+    kept_fates = np.append(0, np.cumsum(sizes * some))[docs]
     return pd.DataFrame(
-        {"row_key": row_keys[some], "bucket": bucket["bucket"].iloc[0], "fates": [fate[e - n : e].tobytes() for e, n in zip(ends[some], sizes[some], strict=True)]}
+        {
+            "part": bucket["part"],
+            "bucket": bucket["bucket"],
+            "row_keys": [x.tobytes() for x in np.split(row_keys[some], kept_docs)],
+            "sizes": [x.tobytes() for x in np.split(sizes[some], kept_docs)],
+            "fates": [x.tobytes() for x in np.split(fate[np.repeat(some, sizes)], kept_fates)],
+        }
+    )
+
+
+def _fates_by_document(part: pd.DataFrame) -> pd.DataFrame:
+    """What all buckets say of a piece's documents: the buckets of each one's slices, in order, and their fates."""
+    part = part.sort_values("bucket")
+    row_keys, sizes, fates = (np.frombuffer(b"".join(part[c]), t) for c, t in (("row_keys", np.int64), ("sizes", np.int32), ("fates", np.uint8)))
+    buckets = np.repeat(np.repeat(part["bucket"].to_numpy(np.int32), part["row_keys"].str.len() // 8), sizes)
+    owner = np.repeat(row_keys, sizes)
+    order = np.argsort(owner, kind="stable")
+    keys, cuts = np.unique(owner[order], return_index=True)
+    ends = [*cuts[1:], len(owner)]
+    buckets, fates = buckets[order], fates[order]
+    return pd.DataFrame(
+        {"row_key": keys, "buckets": [buckets[a:b].tobytes() for a, b in zip(cuts, ends)], "fates": [fates[a:b].tobytes() for a, b in zip(cuts, ends)]}
     )
 
 
@@ -151,15 +181,12 @@ def _apply_fates(buckets: int):
             for piece in pieces(batch, "text", HASHED_BYTES):
                 texts = texts_of(piece.column("text"))
                 text, first, last, anchor, _ = anchors(texts)
-                judged = piece.column("judged")
-                places, fates = judged.flatten().field("bucket").to_numpy(), judged.flatten().field("fates").to_pylist()
-                cell = np.repeat(np.arange(len(texts)), judged.value_lengths().to_numpy()) * buckets + places
-                # Rows that repeat were judged alike, so the first judgement of each is enough.
-                cell, one = np.unique(cell, return_index=True)
+                judged = [piece.column(c).to_pylist() for c in ("buckets", "fates")]
+                cell = np.repeat(np.arange(len(texts)), [len(f) for f in judged[1]]) * buckets + np.frombuffer(b"".join(judged[0]), np.int32)
                 own = text * buckets + _bucket(anchor, buckets)
                 order = np.argsort(own, kind="stable")
                 fate = np.zeros(len(text), np.uint8)
-                fate[order[np.isin(own[order], cell)]] = np.frombuffer(b"".join([fates[i] for i in one]), np.uint8)
+                fate[order[np.isin(own[order], cell)]] = np.frombuffer(b"".join(judged[1]), np.uint8)
                 whole, compared = np.flatnonzero(fate == WHOLE), np.flatnonzero(fate == COMPARED)
                 owners, gone = _spans(text[whole], first[whole], last[whole] + PASSAGE_BYTES)
                 cut = [texts[t][a:b] for t, a, b in zip(text[compared].tolist(), first[compared].tolist(), (last[compared] + PASSAGE_BYTES).tolist(), strict=True)]
@@ -263,9 +290,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     judged = (
         ranked.mapInArrow(_deal_anchors(buckets), _ANCHORS)
         .groupBy("bucket")
-        .applyInPandas(_judge_slices, "row_key long, bucket int, fates binary")
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("bucket", "fates")).alias("judged"))
+        .applyInPandas(_judge_slices, "part long, bucket int, row_keys binary, sizes binary, fates binary")
+        .groupBy("part")
+        .applyInPandas(_fates_by_document, "row_key long, buckets binary, fates binary")
+        .dropDuplicates(["row_key"])
     )
     found = saved(
         spark,

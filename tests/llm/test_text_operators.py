@@ -40,6 +40,7 @@ def test_suffix_array_orders_all_suffixes():
 @pytest.mark.parametrize("crowded_bytes", [repeats.CROWDED_BYTES, 60])
 def test_repeated_passages(docs, monkeypatch, crowded_bytes):
     monkeypatch.setattr(repeats, "CROWDED_BYTES", crowded_bytes)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 1_000)
     rows = [(2**63 if i is None else i, (t or "").encode()) for i, t in TEXTS]
     want = []
     for doc, text in rows:
