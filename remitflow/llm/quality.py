@@ -266,9 +266,12 @@ _DEALT = "bucket int, part long, docs binary, sizes binary, runs binary, times b
 
 
 def _deal(buckets: int, spelling):
-    """Each document's distinct runs with their counts, one row for each bucket and piece of the table.
+    """Each document's distinct runs with their counts, one row for each piece of the table and bucket that gets any.
 
-    A bucket sees 32 bits of a hash besides its own number.
+    A row names only the documents that have runs in its bucket, by their place in the
+    piece, so what is sent grows with the runs and not with the number of buckets.
+    ``own``, what the documents have besides runs, goes to one bucket.  A bucket sees 32
+    bits of a hash besides its own number.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,19 +288,20 @@ def _deal(buckets: int, spelling):
                 owners = np.concatenate([owner[later], owner[later], owner[third]]).astype(np.uint64)
                 cell = (runs >> np.uint64(32)) % np.uint64(buckets) * np.uint64(len(texts)) + owners
                 found, times = np.unique(cell << np.uint64(32) | runs & np.uint64(0xFFFFFFFF), return_counts=True)
-                sizes = np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=buckets * len(texts)).astype(np.int32)
-                sizes = sizes.reshape(buckets, len(texts))
-                cuts = np.append(0, np.cumsum(sizes.sum(axis=1)))
+                cells, first, sizes = np.unique((found >> np.uint64(32)).astype(np.int64), return_index=True, return_counts=True)
+                in_bucket, docs = np.divmod(cells, len(texts))
+                first, home = np.append(first, len(found)), part % buckets
                 low, times = found.astype(np.uint32), times.astype(np.int32)
                 words = np.bincount(owner[third], minlength=len(texts))
                 chars = np.array([len(t.decode("utf-8", "replace")) for t in texts]) * (words > 0)
                 letters = _spelled(texts, spelling.value, symbols) * (words > 0)
-                own = np.concatenate([np.bincount(owner, spelled, len(texts)), words, chars, letters]).tobytes()
-                docs = piece.column("row_key").to_numpy().tobytes()
+                keys = piece.column("row_key").to_numpy().view(float)
+                own = np.concatenate([keys, np.bincount(owner, spelled, len(texts)), words, chars, letters]).tobytes()
+                filled = np.union1d(in_bucket, [home])
                 rows = [
-                    (b, part, docs, sizes[b].tobytes(), low[cuts[b] : cuts[b + 1]].tobytes(), times[cuts[b] : cuts[b + 1]].tobytes(),
-                     own if b == part % buckets else b"")
-                    for b in range(buckets)
+                    (b, part, docs[i:j].astype(np.int32).tobytes(), sizes[i:j].astype(np.int32).tobytes(),
+                     low[first[i] : first[j]].tobytes(), times[first[i] : first[j]].tobytes(), own if b == home else b"")
+                    for b, i, j in zip(filled.tolist(), np.searchsorted(in_bucket, filled), np.searchsorted(in_bucket, filled, "right"), strict=True)
                 ]
                 names = [c.split()[0] for c in _DEALT.split(", ")]
                 types = [pa.int32(), pa.int64()] + [pa.binary()] * 5
@@ -321,9 +325,10 @@ def _weigh(dealt: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sum_parts(part: pd.DataFrame) -> pd.DataFrame:
-    spelled, words, chars, letters = np.frombuffer(max(part["own"], key=len), float).reshape(4, -1)
-    bits = spelled + sum(np.frombuffer(s, float) for s in part["sums"])
-    return pd.DataFrame({"row_key": np.frombuffer(part["docs"].iloc[0], np.int64), "bits": bits, "words": words.astype(int), "chars": chars.astype(int), "letters": letters})
+    keys, spelled, words, chars, letters = np.frombuffer(max(part["own"], key=len), float).reshape(5, -1)
+    docs, sums = (np.frombuffer(b"".join(part[c]), t) for c, t in (("docs", np.int32), ("sums", float)))
+    bits = spelled + np.bincount(docs, sums, len(keys))
+    return pd.DataFrame({"row_key": keys.view(np.int64), "bits": bits, "words": words.astype(int), "chars": chars.astype(int), "letters": letters})
 
 
 def _row_key() -> Column:

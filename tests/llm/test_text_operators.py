@@ -231,6 +231,16 @@ def test_toxicity_learns_from_short_texts(spark):
     assert len(got) == 602 and all(got[i] == i % 2 for i, _ in rows) and got[-1] == got[-2] == 0
 
 
+def test_quality_does_not_depend_on_buckets(spark, sf_small, monkeypatch):
+    def judged():
+        return {r.doc_id: round(r.bits_per_char, 3) for r in quality.document_quality(spark, sf_small).collect()}
+
+    one = judged()
+    monkeypatch.setattr(quality, "BUCKET_BYTES", 500)
+    many = judged()
+    assert one.keys() == many.keys() and all(abs(one[i] - many[i]) < 0.002 for i in one)
+
+
 def test_quality_sees_word_order(spark):
     # Made-up words that begin and end alike, so that only whole words tell their order.
     words = [f"kan{x}nok" for x in "bcdfghjlmprst"]
