@@ -15,7 +15,7 @@ from remitflow.config import DEFAULT, Config
 from remitflow.functions.text import leading_digits
 from remitflow.operators import reconcile
 from remitflow.operators.running import running_totals
-from remitflow.sources.tables import materialize, read_tables, work_folder
+from remitflow.sources.tables import materialize, read_tables, task_count, work_folder
 
 D38 = "decimal(38,2)"
 
@@ -100,23 +100,28 @@ def allot_payments_to_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_receipts(notices: DataFrame, items: DataFrame, bills: DataFrame, bill_lines: DataFrame) -> DataFrame:
-    """Per notified order and product code: quantities and totals on its bills and on its fiscal receipts."""
-    orders = notices.where(F.col("order_id").isNotNull()).select("order_id", "txn_id").distinct()
+    """Per notified order and product code: quantities and totals on its bills and on its fiscal receipts.
+
+    Lines and items are dealt to as many tasks as their number asks for.
+    """
+    tasks = task_count(items, bill_lines)
+    orders = notices.where(F.col("order_id").isNotNull()).select("order_id", "txn_id").repartition(tasks, "order_id").distinct()
     line = (leading_digits(F.col("item_name")).alias("code"), "qty", _line_total().alias("total"))
     billed = (
         bills.select("bill_no", "order_id")
         .join(orders.select("order_id").distinct(), "order_id")
-        .join(bill_lines.select("bill_no", *line), "bill_no")
+        .join(bill_lines.select("bill_no", *line).repartition(tasks, "bill_no"), "bill_no")
         .withColumn("on_bill", F.lit(True))
     )
-    receipts = orders.join(items.select("txn_id", *line), "txn_id").withColumn("on_bill", F.lit(False))
+    receipts = orders.join(items.select("txn_id", *line).repartition(tasks, "txn_id"), "txn_id").withColumn("on_bill", F.lit(False))
     columns = ("order_id", "code", "qty", "total", "on_bill")
     on_bill = F.col("on_bill")
 
     def summed(c: str, where: Column, kind: str) -> Column:
         return _zero(F.sum(F.when(where, F.col(c))), kind)
 
-    grouped = billed.select(*columns).unionByName(receipts.select(*columns)).groupBy("order_id", "code").agg(
+    both = billed.select(*columns).unionByName(receipts.select(*columns)).repartition(tasks, "order_id", "code")
+    grouped = both.groupBy("order_id", "code").agg(
         summed("qty", on_bill, "decimal(38,3)").alias("billed_qty"),
         summed("qty", ~on_bill, "decimal(38,3)").alias("receipt_qty"),
         summed("total", on_bill, D38).alias("billed_total"),

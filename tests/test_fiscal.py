@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from remitflow.config import DEFAULT
-from remitflow.plans import fiscal_jobs
+from remitflow.plans import fiscal_jobs, order_reports
+from remitflow.sources import tables
 from remitflow.sources.tables import read_tables
 
 
@@ -69,3 +72,9 @@ def test_repair_takes_the_latest_item_and_keeps_an_audit(spark, sf_mid, scratch_
     written = spark.read.parquet(f"{out}/bill_positions").collect()
     assert {(r.bill_no, r.position_no): r.item_name for r in written} == want
     assert Counter(map(tuple, spark.read.parquet(f"{out}/repair_audit").collect())) == audit
+
+
+def test_receipts_are_compared_in_tasks_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    rows = sum(t.count() for t in read_tables(spark, sf_small, "receipt_items", "bill_positions").values())
+    assert order_reports.fiscal_coverage(spark, sf_small).rdd.getNumPartitions() == 1 + rows // 100 > 8
