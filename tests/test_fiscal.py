@@ -74,6 +74,17 @@ def test_repair_takes_the_latest_item_and_keeps_an_audit(spark, sf_mid, scratch_
     assert Counter(map(tuple, spark.read.parquet(f"{out}/repair_audit").collect())) == audit
 
 
+@pytest.mark.parametrize("query", [fiscal_jobs.repair_item_names])
+def test_a_repair_moves_the_bill_lines_once(spark, sf_small, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+        plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange hashpartitioning\(bill_no", plan)) == 1
+
+
 def test_receipts_are_compared_in_tasks_of_bounded_size(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tables, "TASK_ROWS", 100)
     rows = sum(t.count() for t in read_tables(spark, sf_small, "receipt_items", "bill_positions").values())
