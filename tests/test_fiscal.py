@@ -74,7 +74,7 @@ def test_repair_takes_the_latest_item_and_keeps_an_audit(spark, sf_mid, scratch_
     assert Counter(map(tuple, spark.read.parquet(f"{out}/repair_audit").collect())) == audit
 
 
-@pytest.mark.parametrize("query", [fiscal_jobs.repair_item_names])
+@pytest.mark.parametrize("query", [fiscal_jobs.repair_item_names, fiscal_jobs.repair_second_pass])
 def test_a_repair_moves_the_bill_lines_once(spark, sf_small, query):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
@@ -85,6 +85,20 @@ def test_a_repair_moves_the_bill_lines_once(spark, sf_small, query):
     assert len(re.findall(r"Exchange hashpartitioning\(bill_no", plan)) == 1
 
 
+def test_second_pass_renames_again(spark, sf_mid):
+    rows = _rows(spark, sf_mid)
+    lines, passes = rows["bill_positions"], []
+    for _ in range(2):
+        best = {}
+        for line, item, notice, _ in _matches(rows, lines, DEFAULT.min_order):
+            key = line.bill_no, line.position_no
+            best[key] = max(best.get(key, (0, 0, "")), (notice.notice_id, item.item_id, item.item_name))
+        lines = [type(r)(**r.asDict() | {"item_name": best.get((r.bill_no, r.position_no), (0, 0, r.item_name))[2]}) for r in lines]
+        passes.append({(r.bill_no, r.position_no): r.item_name for r in lines})
+    want = {(*k, name, passes[1][k]) for k, name in passes[0].items() if name != passes[1][k]}
+    assert want and set(map(tuple, fiscal_jobs.repair_second_pass(spark, sf_mid).collect())) == want
+
+
 def test_receipts_are_compared_in_tasks_of_bounded_size(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tables, "TASK_ROWS", 100)
     rows = sum(t.count() for t in read_tables(spark, sf_small, "receipt_items", "bill_positions").values())
