@@ -63,6 +63,14 @@ def test_file_times_are_utc_in_any_session_zone(spark, scratch_dir, zone):
     assert (row.path, row.modified_at) == ("inbox/1-payreg.txt", time)
 
 
+def test_many_small_files_share_a_task(spark, scratch_dir):
+    for n in range(400):
+        _put(scratch_dir, f"inbox/{n}-payreg.txt", b"x", dt.datetime(2024, 7, 4))
+    files = mail_runs.new_mail(spark, scratch_dir, spark.createDataFrame([], mail_runs.HANDLED_SCHEMA))
+    assert files.count() == 400
+    assert files.rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("keys", [("txn_id",), ("txn_id", "order_id")])
 def test_lines_are_judged_in_order(spark, keys):
     pick = random.Random(7)
