@@ -143,6 +143,18 @@ def test_dealt_shingles_do_not_grow_with_the_buckets():
         assert b"".join(dealt.column("own").to_pylist()) == b"keys"
 
 
+def test_near_duplicates_compare_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 50_000)
+    sets = spark.range(3000).selectExpr("id as set_key", "int(400 * (1 + id % 3)) as n_bytes")
+    places = sets.selectExpr("set_key", "set_key % 2 as group")
+    met = near_duplicates._meetings(places, sets).join(sets, "set_key").groupBy("group", "i", "j")
+    tasks = met.agg({"n_bytes": "sum"}).toDF("group", "i", "j", "n").collect()
+    assert max(r.n for r in tasks) < 3 * 50_000
+    for group in (0, 1):
+        blocks = {r.i for r in tasks if r.group == group and r.i == r.j}
+        assert {(r.i, r.j) for r in tasks if r.group == group} == {(i, j) for i in blocks for j in blocks if i <= j}
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     # Made-up texts in families of similar ones, over many small buckets.
     monkeypatch.setattr(near_duplicates, "BUCKET_BYTES", 2_000)
