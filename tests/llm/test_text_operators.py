@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -264,6 +267,46 @@ def test_quality_sees_word_order(spark):
     assert len(got) == len(rows) and got[99] > got[0] + 0.1
 
 
+def test_quality_weighs_runs_as_plain_counting_does(spark, monkeypatch):
+    # Made-up words; the last two texts are not trusted and hold unknown words.
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in random.zipf(1.5, 30) if x < 50) for _ in range(40)] + ["w1 w2 new w1", "w9 new new"]
+    runs = [[tuple(run) for run in zip(["<", "<", *t.split()], ["<", *t.split()], [*t.split(), ""], strict=False)] for t in texts]
+    three = Counter(run for text in runs[:40] for run in text)
+    two = Counter((v, w) for _, v, w in three)
+    one = Counter(((w,) for _, w in two))
+    chance = {}
+    for counts in (one, two, three):
+        cuts, total, spare = quality._discounts(Counter(counts.values())), Counter(), Counter()
+        for run, n in counts.items():
+            total[run[:-1]] += n
+            spare[run[:-1]] += cuts[min(n, 3) - 1]
+        for run in {r[-len(next(iter(counts))) :] for text in runs for r in text}:
+            n, context = counts[run], run[:-1]
+            below = chance.get(run[1:], 1.0)
+            own = (n - cuts[min(n, 3) - 1]) / total[context] if n else 0
+            chance[run] = own + spare[context] / total[context] * below if total[context] else below
+    wanted = [-sum(math.log2(chance[r]) for r in text) / 2 for text in runs]
+    monkeypatch.setattr(quality, "BUCKET_BYTES", 500)
+    docs = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate(texts)], "row_key long, text string, trusted boolean")
+    spelling = spark.sparkContext.broadcast(np.zeros(quality.SYMBOLS**quality.ORDER, np.float16))
+    got = {r.row_key: r.bits for r in quality.text_bits(docs, spelling).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(wanted, rel=1e-5)
+
+
+def test_quality_keeps_less_than_the_text(spark):
+    # Made-up words in random order, so that nearly all runs of three differ.
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join(f"word{x}" for x in random.integers(0, 2000, 500)), "en") for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = sum(f.stat().st_size for f in kept.rglob("*.parquet") if f.is_file())
+    assert quality.judge_quality(df, labels).count() == 300
+    written = sum(f.stat().st_size for f in kept.rglob("*.parquet") if f.is_file()) - before
+    assert 0 < written < sum(len(t) for _, t, _ in rows)
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, sf_mid):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     judged = [r for r in quality.document_quality(spark, sf_mid).collect() if r.doc_id in labels]
