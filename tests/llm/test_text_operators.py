@@ -307,6 +307,14 @@ def test_quality_keeps_less_than_the_text(spark):
     assert 0 < written < sum(len(t) for _, t, _ in rows)
 
 
+def test_quality_joins_scores_without_moving_texts(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    judged = quality.judge_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    joins = [line for line in judged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("text" in line for line in joins)
+    assert sorted(r.doc_id for r in judged.collect()) == [1, 2]
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, sf_mid):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     judged = [r for r in quality.document_quality(spark, sf_mid).collect() if r.doc_id in labels]
